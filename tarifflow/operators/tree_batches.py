@@ -1,0 +1,80 @@
+"""Arrow-batched scoring for ensembles too large for one generated expression.
+
+Category codes are still computed by Spark expressions; only the tree walk
+runs in NumPy, vectorised over each Arrow batch of a partition.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tarifflow.sources.model_tables import Booster
+
+
+def flatten(booster: Booster) -> dict[str, np.ndarray]:
+    """All trees as flat node arrays with global child indices."""
+    feats = booster.feature_cols
+    fidx, thr, left, right, dleft, value, roots = [], [], [], [], [], [], []
+    for tree in booster.trees:
+        ids = sorted(tree.nodes)
+        offset = len(fidx)
+        pos = {n: offset + i for i, n in enumerate(ids)}
+        roots.append(pos[0])
+        for n in ids:
+            node = tree.nodes[n]
+            leaf = node["feature"] is None
+            fidx.append(-1 if leaf else feats.index(node["feature"]))
+            thr.append(0.0 if leaf else float(node["threshold"]))
+            left.append(pos[n] if leaf else pos[node["left"]])
+            right.append(pos[n] if leaf else pos[node["right"]])
+            dleft.append(False if leaf else bool(node["default_left"]))
+            value.append(float(node["value"]) if leaf else 0.0)
+    return {"feature": np.array(fidx), "threshold": np.array(thr),
+            "left": np.array(left), "right": np.array(right),
+            "default_left": np.array(dleft), "value": np.array(value),
+            "roots": np.array(roots)}
+
+
+def raw_scores(x: np.ndarray, flat: dict[str, np.ndarray], base: float) -> np.ndarray:
+    """Sum of leaf values per row; NaN in ``x`` marks a missing feature."""
+    total = np.full(x.shape[0], base, dtype=float)
+    rows = np.arange(x.shape[0])
+    for root in flat["roots"]:
+        node = np.full(x.shape[0], root)
+        while True:
+            f = flat["feature"][node]
+            active = f >= 0
+            if not active.any():
+                break
+            xv = x[rows, np.where(active, f, 0)]
+            go_left = np.where(np.isnan(xv), flat["default_left"][node],
+                               xv <= flat["threshold"][node])
+            nxt = np.where(go_left, flat["left"][node], flat["right"][node])
+            node = np.where(active, nxt, node)
+        total += flat["value"][node]
+    return total
+
+
+def score_in_batches(df: DataFrame, booster: Booster, out: str) -> DataFrame:
+    from tarifflow.operators.scoring import tree_inputs
+    inputs = tree_inputs(booster)
+    names = [f"_x{i}" for i in range(len(booster.feature_cols))]
+    with_x = df.withColumns({n: inputs[f] for n, f in zip(names, booster.feature_cols)})
+    flat = flatten(booster)
+    base = booster.base_score
+    schema = T.StructType(with_x.schema.fields + [T.StructField(out, T.DoubleType())])
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=float, na_value=np.nan)
+            pdf[out] = raw_scores(x, flat, base)
+            yield pdf
+
+    return with_x.mapInPandas(run, schema).drop(*names)
+
+
+__all__ = ["flatten", "raw_scores", "score_in_batches", "pd", "F"]
