@@ -149,3 +149,21 @@ def with_all_predictions(mart: DataFrame, freq_glm: Glm, freq_gbm: Booster,
     df = with_booster_score(df, sev_gbm, "_s_raw")
     return df.withColumn("f_LGBM", F.exp("_f_raw")).withColumn(
         "s_LGBM", F.exp("_s_raw")).drop("_f_raw", "_s_raw")
+
+
+def pair_scores(df: DataFrame, bundle, combination: str) -> DataFrame:
+    """Only the pair's two models: annual frequency and cost per claim."""
+    freq_kind, sev_kind = combination.split(" x ")
+    if freq_kind == "GLM":
+        df = df.withColumn("expected_claim_freq",
+                           F.exp(glm_linear_predictor(bundle.glm(config.FREQ_GLM))))
+    else:
+        df = with_booster_score(df, bundle.booster(config.FREQ_GBM), "_f_raw").withColumn(
+            "expected_claim_freq", F.exp("_f_raw")).drop("_f_raw")
+    if sev_kind == "GLM":
+        df = df.withColumn("expected_claim_cost",
+                           F.exp(glm_linear_predictor(bundle.glm(config.SEV_GLM))))
+    else:
+        df = with_booster_score(df, bundle.booster(config.SEV_GBM), "_s_raw").withColumn(
+            "expected_claim_cost", F.exp("_s_raw")).drop("_s_raw")
+    return df

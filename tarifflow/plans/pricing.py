@@ -133,23 +133,9 @@ def early_stopping(spark: SparkSession, data_dir: str, patience: int = 30) -> Da
         evaluation.early_stopping_table(spark, config.SEV_GBM, list(s_losses), patience))
 
 
-def pair_predictions(df: DataFrame, bundle: Bundle, combination: str) -> DataFrame:
-    """Only the pair's two models: annual frequency and cost per claim."""
-    freq_kind, sev_kind = combination.split(" x ")
-    if freq_kind == "GLM":
-        f = F.exp(scoring.glm_linear_predictor(bundle.glm(config.FREQ_GLM)))
-    else:
-        f = F.exp(scoring.booster_raw_score(bundle.booster(config.FREQ_GBM)))
-    if sev_kind == "GLM":
-        s = F.exp(scoring.glm_linear_predictor(bundle.glm(config.SEV_GLM)))
-    else:
-        s = F.exp(scoring.booster_raw_score(bundle.booster(config.SEV_GBM)))
-    return df.withColumns({"expected_claim_freq": f, "expected_claim_cost": s})
-
-
 def priced(df: DataFrame, bundle: Bundle, combination: str) -> DataFrame:
     """Pair predictions, exposure-scaled premium and risk tier."""
-    p = pair_predictions(df, bundle, combination)
+    p = scoring.pair_scores(df, bundle, combination)
     prem = F.col("expected_claim_freq") * F.col("expected_claim_cost") * F.col("exposure")
     return p.withColumn("pure_premium_annual", prem).withColumn(
         "risk_tier", risk_tier("pure_premium_annual"))

@@ -64,7 +64,7 @@ def _cast(c: Column, source_type: str, dtype: T.DataType) -> Column:
     if source_type == dtype.simpleString():
         return nan_to_null(c) if isinstance(dtype, T.DoubleType) else c
     if source_type == "string":
-        d = nan_to_null(F.try_cast(c, "double"))
+        d = nan_to_null(c.try_cast("double"))
     else:
         d = nan_to_null(c.cast("double"))
     if isinstance(dtype, (T.IntegerType, T.LongType)):
