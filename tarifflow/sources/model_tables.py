@@ -103,10 +103,12 @@ class Bundle:
         for t in terms.values():
             if t["term"] == "const":
                 const = t["estimate"]
-            elif t["level"] is None:
+            elif t["feature"] in config.CATEGORICAL_FEATURES:
+                # A category term without a level matches no row.
+                if t["level"] is not None:
+                    levels.setdefault(t["feature"], {})[t["level"]] = t["estimate"]
+            elif t["feature"] is not None and t["level"] is None:
                 numeric[t["feature"]] = t["estimate"]
-            else:
-                levels.setdefault(t["feature"], {})[t["level"]] = t["estimate"]
         meta = self.models.get(name, {})
         return Glm(name, list(meta.get("feature_cols") or config.FEATURES), const, numeric, levels)
 
