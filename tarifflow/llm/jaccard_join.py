@@ -155,17 +155,37 @@ def _links(near: DataFrame, how: Similarity) -> DataFrame:
              .filter("place + alone <= prefix").select("id", "family", "shingle"))
     pairs = (first.toDF("a", "family", "shingle").join(first.toDF("b", "family", "shingle"), ["family", "shingle"])
              .filter("a > b").select("a", "b").distinct())
-    pairs = stored(pairs)
-    sets = near.select("id", "shingles")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    similar = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-               .filter(100 * common >= how.percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
+    sets = apart.select("id", "off", "cost")
+    similar = (pairs.join(sets.toDF("a", "off_a", "cost_a"), "a").join(sets.toDF("b", "off_b", "cost_b"), "b")
+               .filter(both * F.size(F.array_intersect("off_a", "off_b")) >= F.col("cost_a") + F.col("cost_b")).select("a", "b"))
     return central.unionByName(similar)
 
 
+def _maybe_among(ids: DataFrame):
+    """A test that holds for all ``ids`` and few others, so that most texts needn't be shuffled.
+
+    It is a bit map of their hashes, of 32 MB at most; should it fill up, more texts pass and
+    the join that follows sorts them out.
+    """
+    words = min(2**22, 1 << max(8, (ids.count() // 4).bit_length()))
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(64 * words))
+    bits = np.zeros(words, dtype=np.int64)
+    word, bit = F.shiftright(place("id"), 6), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {64 * words}L) & 63L as int))")
+    for row in ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toLocalIterator():
+        bits[row["word"]] = row["bits"]
+    known = ids.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def test(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((known.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return lambda c: test(place(c))
+
+
 def similarity_components(documents: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
-    summaries = stored(shingle_summaries(documents, how).dropDuplicates(["doc_id"]))
+    summaries = stored(shingle_summaries(documents, how))
     sets = ["set_a", "set_b", "n_shingles"]
     whole = stored(summaries.filter("n_shingles > 0").groupBy(*sets)
                    .agg(F.min("doc_id").alias("first"), F.min_by("signatures", "doc_id").alias("signatures")))
@@ -179,10 +199,11 @@ def similarity_components(documents: DataFrame, how: Similarity = Similarity())
             yield pd.DataFrame({"id": batch["id"], "family": batch["family"],
                                 "shingles": [shingles(t, how.words).view(np.int64) for t in batch["text"]]})
 
-    near = stored(documents.select(F.col("doc_id").alias("id"), "text").join(families, "id").dropDuplicates(["id"])
+    texts = documents.select(F.col("doc_id").alias("id"), "text").filter(_maybe_among(families)("id"))
+    near = stored(texts.join(families, "id").dropDuplicates(["id"])
                   .select("id", "family", "text").mapInPandas(list_shingles, "id long, family long, shingles array<long>"))
     labels = smallest_reachable(_links(near, how))
     named = whole.join(labels.withColumnRenamed("id", "first"), "first", "left").select(
         *sets, F.coalesce("component", "first").alias("component_id"))
-    return (summaries.select("doc_id", *sets).join(named, sets, "left")
+    return (summaries.select("doc_id", *sets).distinct().join(named, sets, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
