@@ -111,21 +111,27 @@ def shingle_summaries(documents: DataFrame, how: Similarity) -> DataFrame:
 def _centred(near: DataFrame, how: Similarity) -> DataFrame:
     """The sets of each family as differences from the shingles that most of its members hold.
 
-    ``near`` has id, family and shingles.  Added are id's ``off`` (all shingles in which it
-    differs from the common set), ``cost`` and ``least`` (the family's smallest cost and its id).
+    ``near`` has id, family and shingles.  ``off`` are all shingles in which id differs from the
+    common set, those that many members have off last; ``cost`` is what they cost in similarity,
+    and ``floor`` what a set without differences has.
     """
     sizes = near.groupBy("family").agg(F.count("*").alias("members"))
-    common = (near.select("family", F.explode("shingles").alias("shingle")).groupBy("family", "shingle")
-              .agg(F.count("*").alias("n")).join(sizes, "family").filter("2 * n > members")
-              .groupBy("family").agg(F.collect_list("shingle").alias("common")))
-    apart = (near.join(common, "family", "left")
-             .withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
-             .withColumn("added", F.array_except("shingles", "common"))
-             .withColumn("lacking", F.array_except("common", "shingles"))
-             .withColumn("cost", how.percent * F.size("added") + 100 * F.size("lacking")
-                         - (100 - how.percent) * F.size("common") / 2)
-             .select("id", "family", F.size("shingles").alias("n"), F.concat("added", "lacking").alias("off"), "cost"))
-    return stored(apart)
+    common = F.when(2 * F.col("n") > F.col("members"), F.col("shingle"))
+    off_in = F.when(common.isNull(), F.col("n")).otherwise(F.col("members") - F.col("n"))
+    often = F.when(off_in >= F.greatest(F.lit(20), F.col("members") / 50), F.col("shingle"))
+    held = (near.select("family", F.explode("shingles").alias("shingle")).groupBy("family", "shingle")
+            .agg(F.count("*").alias("n")).filter("n > 1").join(sizes, "family")
+            .groupBy("family").agg(F.collect_list(common).alias("common"), F.collect_list(often).alias("often")))
+    none = F.array().cast("array<long>")
+    apart = (near.join(held, "family", "left")
+             .withColumns({"common": F.coalesce("common", none), "often": F.coalesce("often", none)})
+             .withColumns({"added": F.array_except("shingles", "common"), "lacking": F.array_except("common", "shingles"),
+                           "floor": -(100 - how.percent) * F.size("common") / 2})
+             .withColumn("off", F.array_sort(F.concat("added", "lacking"))))
+    return stored(apart.select(
+        "id", "family", F.size("shingles").alias("n"), "floor",
+        (how.percent * F.size("added") + 100 * F.size("lacking") + F.col("floor")).alias("cost"),
+        F.concat(F.array_except("off", "often"), F.array_intersect("off", "often")).alias("off")))
 
 
 def _links(near: DataFrame, how: Similarity) -> DataFrame:
@@ -135,24 +141,19 @@ def _links(near: DataFrame, how: Similarity) -> DataFrame:
     (100 + percent) * |off(x) & off(y)| >= cost(x) + cost(y).  A sum of costs of at most 0
     therefore links, and then both also link with the member of least cost: one comparison
     a member covers all of these pairs.  All others must share shingles that are off the
-    common ones, and enough of them that one is among the rarest of both (a prefix filter).
+    common ones, and so many that one is among the first of both (a prefix filter).
     """
     apart = _centred(near, how)
-    least = apart.groupBy("family").agg(F.min(F.struct("cost", "id")).alias("least"))
-    apart = apart.join(least, "family")
-    central = apart.filter("cost + least.cost <= 0 and id <> least.id").select(F.col("id").alias("a"), F.col("least.id").alias("b"))
+    costs = apart.select("family", "id", "cost")
+    least = costs.groupBy("family").agg(F.min(F.struct("cost", "id")).alias("least"))
+    central = (costs.join(least, "family").filter("cost + least.cost <= 0 and id <> least.id")
+               .select(F.col("id").alias("a"), F.col("least.id").alias("b")))
     both = 100 + how.percent
     # A partner differs in at most (100 - percent) / percent * n shingles, so its cost can't be much less.
-    need = F.greatest(F.col("cost") + F.col("least.cost"),
+    need = F.greatest(F.col("cost") + F.col("floor"),
                       2 * F.col("cost") - 100 * F.floor((100 - how.percent) * F.col("n") / how.percent)) / both
-    rare = apart.select("id", "family", "off", (F.size("off") - F.greatest(F.lit(1), F.ceil(need)) + 1).alias("prefix"))
-    held = rare.filter("prefix > 0").select("id", "family", "prefix", F.size("off").alias("size"), F.explode("off").alias("shingle"))
-    shared = held.groupBy("family", "shingle").agg(F.count("*").alias("n")).filter("n > 1")
-    held = held.join(shared, ["family", "shingle"])
-    own = Window.partitionBy("id")
-    first = (held.withColumn("alone", F.col("size") - F.count("*").over(own))
-             .withColumn("place", F.row_number().over(own.orderBy("n", "shingle")))
-             .filter("place + alone <= prefix").select("id", "family", "shingle"))
+    prefix = F.greatest(F.lit(0), F.size("off") - F.greatest(F.lit(1), F.ceil(need)) + 1).cast("int")
+    first = apart.select("id", "family", F.explode(F.slice("off", F.lit(1), prefix)).alias("shingle"))
     pairs = (first.toDF("a", "family", "shingle").join(first.toDF("b", "family", "shingle"), ["family", "shingle"])
              .filter("a > b").select("a", "b").distinct())
     sets = apart.select("id", "off", "cost")
