@@ -153,9 +153,15 @@ def _links(near: DataFrame, how: Similarity) -> DataFrame:
     need = F.greatest(F.col("cost") + F.col("floor"),
                       2 * F.col("cost") - 100 * F.floor((100 - how.percent) * F.col("n") / how.percent)) / both
     prefix = F.greatest(F.lit(0), F.size("off") - F.greatest(F.lit(1), F.ceil(need)) + 1).cast("int")
-    first = apart.select("id", "family", F.explode(F.slice("off", F.lit(1), prefix)).alias("shingle"))
-    pairs = (first.toDF("a", "family", "shingle").join(first.toDF("b", "family", "shingle"), ["family", "shingle"])
-             .filter("a > b").select("a", "b").distinct())
+    first = apart.select("id", "family", "n", "cost", F.size("off").alias("size"),
+                         F.posexplode(F.slice("off", F.lit(1), prefix)).alias("place", "shingle"))
+    x, y = first.alias("x"), first.alias("y")
+    # What can still be shared from this place on must be enough; sizes must be close, too.
+    rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    enough = both * rest >= F.col("x.cost") + F.col("y.cost")
+    close = (100 * F.col("x.n") >= how.percent * F.col("y.n")) & (100 * F.col("y.n") >= how.percent * F.col("x.n"))
+    found = (F.col("x.family") == F.col("y.family")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") > F.col("y.id"))
+    pairs = stored(x.join(y, found & enough & close).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     sets = apart.select("id", "off", "cost")
     similar = (pairs.join(sets.toDF("a", "off_a", "cost_a"), "a").join(sets.toDF("b", "off_b", "cost_b"), "b")
                .filter(both * F.size(F.array_intersect("off_a", "off_b")) >= F.col("cost_a") + F.col("cost_b")).select("a", "b"))

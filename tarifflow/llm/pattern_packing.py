@@ -32,7 +32,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # One in so many three-document patterns is tried; every length stays in some of them.
 THINNING = 16
 GROUP_ROWS = 100_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 _ENCODED: dict[str, dict[str, bytes]] = {}
 
 
@@ -51,17 +51,29 @@ class WordTokens:
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        known = self.known
         try:
-            return b"".join([known[w] for w in words])
+            return b"".join([self.known[w] for w in words])
         except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                known[""] = b""
-            new = [w for w in set(words) if w not in known]
-            for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[w] = np.array(e.ids, dtype="<u4").tobytes()
-            return b"".join([known[w] for w in words])
+            self._learn(set(words))
+            return b"".join([self.known[w] for w in words])
+
+    def _learn(self, words: set[str]) -> None:
+        """Look up all ``words`` from now on; what differs in case or a last mark is encoded once."""
+        known = self.known
+        if len(known) > CACHED_WORDS:
+            known.clear()
+            known[""] = b""
+        parts = {}
+        for w in words:
+            if w not in known:
+                # A comma or full stop after a letter is a token of its own.
+                stem, mark = (w[:-1], w[-1]) if w[-1] in ",." and w[-2:-1].isalpha() else (w, "")
+                parts[w] = stem.lower() if stem.isascii() and stem.isalpha() else stem, mark
+        new = list({p for pair in parts.values() for p in pair if p not in known})
+        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[w] = np.array(e.ids, dtype="<u4").tobytes()
+        for w, (stem, mark) in parts.items():
+            known[w] = known[stem] + known[mark]
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_token: int = 0) -> DataFrame:
