@@ -7,7 +7,7 @@ tables write under ``store`` (default: the session's store folder).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifflow import config
@@ -24,7 +24,7 @@ from tarifflow.sources.store import read_table, row_counts, write_table
 
 def ingest_raw_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Read both extracts, flag the unreliable block, store raw_freq and raw_sev."""
-    root = store or store_dir(spark)
+    root = store or store_dir(spark, data_dir)
     rel = Relations.load(spark, data_dir)
     counts = {"raw_freq": write_table(rel.raw_freq, root, "raw_freq"),
               "raw_sev": write_table(rel.raw_sev, root, "raw_sev")}
@@ -37,9 +37,9 @@ def flag_corrupt_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_policies_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Store the policy extract under the name 'policies' and report the rows."""
-    root = store or store_dir(spark)
-    n = write_table(raw.load_policies(spark, data_dir), root, "policies")
+    """Store the policy extract as delivered under the name 'policies' and report the rows."""
+    root = store or store_dir(spark, data_dir)
+    n = write_table(spark.read.parquet(raw.table_path(data_dir, "policies")), root, "policies")
     return row_counts(spark, {"policies": n})
 
 
@@ -94,21 +94,18 @@ def claim_rate_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_marts(rel: Relations, root: str) -> dict[str, int]:
     """Staging as views, then store the joined relation and both marts.
 
-    The staged counts are observed inside the join's write, so the whole
-    build reads each extract once for the claim cap and once for the join.
+    Policies are read once for it; claims, the far smaller extract, once more to count them.
     The marts are built from the stored join, which cuts the lineage.
     """
     spark = rel.raw_freq.sparkSession
     stg_p, stg_c = rel.stg_policies, rel.stg_claims
     stg_p.createOrReplaceTempView("stg_policies")
     stg_c.createOrReplaceTempView("stg_claims")
-    obs_p, obs_c = Observation("stg_policies"), Observation("stg_claims")
-    stg_p = stg_p.observe(obs_p, F.count(F.lit(1)).alias("rows"))
-    stg_c = stg_c.observe(obs_c, F.count(F.lit(1)).alias("rows"))
     joined = claim_ops.policy_claims(stg_p, claim_ops.claims_per_policy(stg_c))
     counts = {"int_policy_claims": write_table(joined, root, "int_policy_claims")}
-    counts["stg_policies"] = int(obs_p.get["rows"])
-    counts["stg_claims"] = int(obs_c.get["rows"])
+    # The join keeps each staged policy once.
+    counts["stg_policies"] = counts["int_policy_claims"]
+    counts["stg_claims"] = stg_c.count()
     stored = read_table(spark, root, "int_policy_claims")
     counts["mart_freq_features"] = write_table(marts.frequency_mart(stored), root,
                                                "mart_freq_features")
@@ -119,7 +116,7 @@ def build_marts(rel: Relations, root: str) -> dict[str, int]:
 
 def build_feature_marts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The cleaning chain from raw extracts to both marts, storing each table."""
-    root = store or store_dir(spark)
+    root = store or store_dir(spark, data_dir)
     counts = build_marts(Relations.load(spark, data_dir), root)
     order = ["stg_policies", "stg_claims", "int_policy_claims",
              "mart_freq_features", "mart_sev_features"]
@@ -196,7 +193,7 @@ def check_orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build and store the marts, then run all 29 declared tests."""
-    root = store or store_dir(spark)
+    root = store or store_dir(spark, data_dir)
     rel = Relations.load(spark, data_dir)
     build_marts(rel, root)
     relations = {

@@ -74,7 +74,7 @@ def stored_scored_holdout(spark: SparkSession, data_dir: str, store: str | None
     columns instead of re-running four scorers each; the stored table also
     cuts the lineage for recovery from lost executors.
     """
-    root = store or store_dir(spark)
+    root = store or store_dir(spark, data_dir)
     rel = Relations.load(spark, data_dir)
     scored = scored_holdout(rel, load_bundle(spark, data_dir)).select(
         "policy_id", "exposure", "actual_loss_cost", "f_GLM", "f_LGBM", "s_GLM", "s_LGBM")
@@ -144,7 +144,7 @@ def priced(df: DataFrame, bundle: Bundle, combination: str) -> DataFrame:
 def score_portfolio(spark: SparkSession, data_dir: str, combination: str = config.DEFAULT_COMBINATION,
                     store: str | None = None) -> DataFrame:
     """Build the marts, price every policy with the pair and store the result."""
-    root = store or store_dir(spark)
+    root = store or store_dir(spark, data_dir)
     build_marts(Relations.load(spark, data_dir), root)
     bundle = load_bundle(spark, data_dir)
     mart = read_table(spark, root, "mart_freq_features")

@@ -43,7 +43,7 @@ def risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_batch(spark: SparkSession, data_dir: str, combination: str = config.DEFAULT_COMBINATION,
                 store: str | None = None) -> DataFrame:
     """Quote every request, store the results and their summary."""
-    root = store or store_dir(spark)
+    root = store or store_dir(spark, data_dir)
     bundle = load_bundle(spark, data_dir)        # loaded once for the batch
     quotes = quoting.quote_batch(load_requests(spark, data_dir), bundle, combination)
     write_table(quotes, root, "quote_results")

@@ -14,7 +14,7 @@ from tarifflow.streaming import quotes
 def quote_stream(spark: SparkSession, data_dir: str, combination: str = config.DEFAULT_COMBINATION,
                  store: str | None = None) -> DataFrame:
     bundle = load_bundle(spark, data_dir)        # loaded once at start
-    return quotes.quote_stream(spark, requests_path(data_dir), bundle, store or store_dir(spark),
+    return quotes.quote_stream(spark, requests_path(data_dir), bundle, store or store_dir(spark, data_dir),
                                combination)
 
 
@@ -23,4 +23,4 @@ def quote_stream_daily_summary(spark: SparkSession, data_dir: str,
                                store: str | None = None) -> DataFrame:
     bundle = load_bundle(spark, data_dir)
     return quotes.quote_stream_daily_summary(spark, requests_path(data_dir), bundle,
-                                             store or store_dir(spark), combination)
+                                             store or store_dir(spark, data_dir), combination)

@@ -7,6 +7,8 @@ library create one of its own.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -24,14 +26,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not re.match(r"local($|\[)", spark.sparkContext.master):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tarifflow-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return local
 
 
-def store_dir(spark: SparkSession) -> str:
-    """Root folder of stored tables: the store setting, else under checkpoints."""
-    conf = spark.conf.get(STORE_CONF, None)
-    if conf:
-        return conf.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/tables"
+def store_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the tables stored for one data folder: below the store setting, else under
+    checkpoints.  Each data folder has its own, so models and marts of two never mix."""
+    root = spark.conf.get(STORE_CONF, None) or checkpoint_dir(spark).rstrip("/") + "/tables"
+    return f"{root.rstrip('/')}/{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:12]}"

@@ -69,7 +69,8 @@ def _cast(c: Column, source_type: str, dtype: T.DataType) -> Column:
         d = nan_to_null(c.cast("double"))
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         # Text such as "7.0" parses through a double and must be whole.
-        return F.when(d == F.floor(d), d.cast(dtype.simpleString()))
+        whole = F.when(d == F.floor(d), d.cast(dtype.simpleString()))
+        return F.coalesce(c.try_cast(dtype.simpleString()), whole) if source_type == "string" else whole
     return d
 
 
