@@ -132,8 +132,8 @@ def plan_sequences(histogram: np.ndarray, capacity: int) -> list[tuple[tuple[int
         plan[(capacity,)] = int(left[capacity])
         left[capacity] = 0
     patterns = length_patterns(capacity)[:-1]
-    # Rounding the running sum keeps the totals of neighbouring patterns.
-    repeats = np.diff(np.floor(np.cumsum(fit_repeats(patterns, left)) + 0.5), prepend=0).astype(np.int64)
+    # Rounded down: parts of a repeat are better packed with the rest than forced.
+    repeats = np.floor(fit_repeats(patterns, left) + 1e-6).astype(np.int64)
     for i in np.flatnonzero(repeats):
         lengths = tuple(int(x) for x in patterns[i] if x)
         times = min(int(repeats[i]), *(int(left[x]) // lengths.count(x) for x in lengths))

@@ -21,7 +21,6 @@ one row; an empty table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -137,17 +136,3 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 
     return (texts.join(spans, "doc_id", "left").select("doc_id", "raw", "starts", "ends")
             .mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
-
-
-def plain_removal(texts: dict[int, bytes], length: int = 100) -> dict[int, tuple[int, str]]:
-    """The same rule in one pass over a few small texts: bytes removed and digest of the rest."""
-    seen, out = set(), {}
-    for doc_id in sorted(texts):
-        raw, gone = texts[doc_id], set()
-        for at in range(len(raw) - length + 1):
-            string = raw[at:at + length]
-            if string in seen:
-                gone.update(range(at, at + length))
-            seen.add(string)
-        out[doc_id] = len(gone), hashlib.sha256(bytes(b for i, b in enumerate(raw) if i not in gone)).hexdigest()
-    return out
