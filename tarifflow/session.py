@@ -11,6 +11,7 @@ import hashlib
 import re
 import tempfile
 
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 STORE_CONF = "spark.tarifflow.store.dir"
@@ -38,3 +39,11 @@ def store_dir(spark: SparkSession, data_dir: str) -> str:
     checkpoints.  Each data folder has its own, so models and marts of two never mix."""
     root = spark.conf.get(STORE_CONF, None) or checkpoint_dir(spark).rstrip("/") + "/tables"
     return f"{root.rstrip('/')}/{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def remove_checkpoint(rdd: RDD) -> None:
+    """Delete the files of a checkpoint that this session wrote and no longer reads."""
+    file = rdd.getCheckpointFile()
+    if file:
+        path = rdd.ctx._jvm.org.apache.hadoop.fs.Path(file)
+        path.getFileSystem(rdd.ctx._jsc.hadoopConfiguration()).delete(path, True)

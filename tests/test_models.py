@@ -4,9 +4,11 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tarifflow import config
 from tarifflow.operators import attribution, boosting, glm, scoring, tree_batches
 from tarifflow.plans import modelling
 from tarifflow.plans.relations import Relations
@@ -156,3 +158,61 @@ def test_boosting_improves_on_constant(spark, sf001):
                 assert tree.nodes[nd["left"]]["cover"] + tree.nodes[nd["right"]]["cover"] == nd["cover"]
             else:
                 assert nd["cover"] >= 5
+
+
+@pytest.fixture(scope="module")
+def made_up_rows() -> pd.DataFrame:
+    """Invented policies with a heavy-tailed cost, a claim count and a brand (B1) without claims."""
+    rng = np.random.default_rng(5)
+    n = 1200
+    rows = pd.DataFrame({f: rng.integers(0, 9, n).astype(float) for f in config.NUMERIC_FEATURES})
+    for f in config.CATEGORICAL_FEATURES:
+        rows[f] = rng.choice(["B1", "B2", "B3"], n)
+    first = config.NUMERIC_FEATURES[0]
+    rows["cost"] = np.exp(5 + 0.2 * rows[first] + 1.5 * rng.normal(size=n))
+    rows["claims"] = np.where(rows[config.CATEGORICAL_FEATURES[0]] == "B1", 0, rng.poisson(0.3, n))
+    rows["hold"] = rng.random(n) < 0.3
+    return rows
+
+
+def _largest_score(rows: pd.DataFrame, fit: glm.FittedGlm, label: str) -> float:
+    """The score equations written out over a dense design."""
+    x = np.array([np.ones(len(rows)) if f is None else rows[f] if lv is None else rows[f] == lv
+                  for _, f, lv in fit.design.terms()], dtype=float)
+    mu = np.exp(np.array(fit.estimates) @ x)
+    residual = rows[label] - mu
+    return float(np.abs(x @ (residual if fit.family == "poisson" else residual / mu)).max())
+
+
+def test_glm_fits_meet_their_score_equations(spark, made_up_rows):
+    df = spark.createDataFrame(made_up_rows).cache()
+    costs = glm.fit_glm(df, "cost", "gamma")
+    assert costs.converged and _largest_score(made_up_rows, costs, "cost") <= 1e-6 * len(made_up_rows)
+    # The baseline of the first category has no claims.
+    counts = glm.fit_glm(df, "claims", "poisson")
+    assert counts.converged and _largest_score(made_up_rows, counts, "claims") <= 1e-6 * made_up_rows["claims"].sum()
+    costs.estimates[1] += 0.01
+    assert glm.largest_score(df, costs, "cost") > 1e-6 * len(made_up_rows)
+    df.unpersist()
+
+
+def test_boosting_stops_early_and_releases_its_rows(spark, made_up_rows):
+    rows = made_up_rows.copy()
+    # The best predictor has gaps, and one level is new on the holdout.
+    rows.loc[::7, config.NUMERIC_FEATURES[0]] = np.nan
+    rows.loc[rows.index[rows["hold"]][:20], config.CATEGORICAL_FEATURES[1]] = "B9"
+    df = spark.createDataFrame(rows).replace(float("nan"), None).cache()
+    df.count()
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    hold = df.filter("hold")
+    params = boosting.BoostParams(objective="gamma", learning_rate=0.3, min_data_in_leaf=20, early_stopping_rounds=4,
+                                  refresh_every=3)
+    res = boosting.fit_boosted(df.filter("not hold"), hold, "cost", params, "sev_gbm")
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+    assert len(res.fitted.trees) == res.best_round + 4 < params.max_rounds
+    assert len(res.booster.trees) == res.best_round == 1 + int(np.argmin(res.losses))
+    # Column expressions of the fitted trees give the loss seen while fitting.
+    f = F.col("raw_score")
+    loss = scoring.with_booster_score(hold, res.booster).agg(F.avg(F.col("cost") * F.exp(-f) + f)).first()[0]
+    assert loss == pytest.approx(min(res.losses), rel=1e-9)
+    df.unpersist()
