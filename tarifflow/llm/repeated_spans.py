@@ -9,10 +9,10 @@ substring with the smallest hash, so equal strings have equal anchors in equal
 places.  Neighbouring strings with one anchor form a run.  Three steps then
 find all earlier occurrences: anchors that occur once are dropped; runs whose
 whole content occurred before are removed at once, which covers the inside of
-copies of any number; only the first run of each different content around a
-shared anchor is compared string by string.  All steps combine equal keys
-before they shuffle, so a passage that a third of all texts hold costs each
-task a few rows.
+copies of any number; the first run of each different content around a shared
+anchor goes to a block of bounded size, whose suffix array brings equal strings
+together.  Anchors with too many contents for a block are dealt to several, and
+the first strings found there are matched across blocks by their hashes.
 
 Defined results: texts are UTF-8 bytes, null is empty; texts shorter than
 ``length`` lose nothing; rows with equal doc_id and text are one text and give
@@ -29,9 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarifflow.llm.storage import stored
+from tarifflow.llm.suffix_groups import suffix_array
 from tarifflow.llm.text_hashes import SpanHasher, mix
 
-GRAM = 24
+GRAM = 48
+BLOCK_RUNS = 2000
+COMPARED = 1 << 16
 SLICE = 1 << 19
 PLACE_BITS = 20
 RUN = "gram long, content long, doc_id long, first long, strings int"
@@ -85,17 +88,47 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
     return texts.filter(F.octet_length("raw") >= length).mapInPandas(run, RUN)
 
 
-def _strings(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """(string, doc_id, at): hash and place of every string of the given runs."""
-    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, raw, runs in zip(batch["doc_id"], batch["raw"], batch["runs"]):
-                at = np.concatenate([np.arange(r["first"], r["first"] + r["strings"]) for r in runs])
-                yield pd.DataFrame({"string": SpanHasher(raw).spans(at, at + length).view(np.int64), "doc_id": doc_id, "at": at})
-
-    return texts.join(wanted, "doc_id").mapInPandas(run, "string long, doc_id long, at long")
+def _windows(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The bytes that the strings of each run cover, with the run's block."""
+    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("block", "split", "first", "strings")).alias("runs"))
+    run = F.col("run")
+    return (texts.join(wanted, "doc_id").select("doc_id", "raw", F.explode("runs").alias("run"))
+            .select("doc_id", run["block"].alias("block"), run["split"].alias("split"), run["first"].alias("first"),
+                    F.substring("raw", run["first"].cast("int") + 1, run["strings"] + length - 1).alias("window")))
+
+
+def repeats_in_block(block: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Spans that repeat an earlier string of the block, by its suffix array.
+
+    Equal strings are neighbours there.  The first of each string is returned, too, with its
+    hash, where other blocks may hold the string as well (``split``).
+    """
+    block = block.sort_values(["doc_id", "first"])
+    sizes = block["window"].str.len().to_numpy()
+    data = b"".join(block["window"])
+    begins = np.cumsum(sizes) - sizes
+    of = np.repeat(np.arange(len(block)), sizes)
+    inside = np.arange(len(data)) - begins[of] <= sizes[of] - length
+    order = suffix_array(data)
+    order = order[inside[order]]
+    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, dtype=np.uint8), length)
+    differs = np.ones(len(order), dtype=bool)
+    for i in range(1, len(order), COMPARED):
+        differs[i:i + COMPARED] = (strings[order[i:i + COMPARED]] != strings[order[i - 1:i + COMPARED - 1][:len(order) - i]]).any(axis=1)
+    # Windows lie in the order of their places, so the smallest start is the earliest string.
+    earliest = np.minimum.reduceat(order, np.flatnonzero(differs))
+    again = inside.copy()
+    again[earliest] = False
+    again = np.flatnonzero(again)
+    new = np.ones(len(again), dtype=bool)
+    new[1:] = (np.diff(again) > 1) | (np.diff(of[again]) > 0)
+    first, last = again[new], again[np.append(new[1:], True)[:len(again)]]
+    shared = np.sort(earliest[block["split"].to_numpy()[of[earliest]]])
+    at, to = np.concatenate([first, shared]), np.concatenate([last, shared])
+    start = block["first"].to_numpy()[of[at]] + at - begins[of[at]]
+    names = SpanHasher(data).spans(shared, shared + length).view(np.int64)
+    return pd.DataFrame({"doc_id": block["doc_id"].to_numpy()[of[at]], "start": start, "end": start + to - at + length,
+                         "string": pd.array([None] * len(first) + names.tolist(), dtype="Int64")})
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -107,12 +140,19 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     here = F.struct("doc_id", "first", "strings")
     again = (runs.join(contents, ["gram", "content"]).filter(here != F.col("earliest"))
              .select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("strings") + length - 1).alias("end")))
-    varied = contents.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
-    strings = stored(_strings(texts, contents.join(varied, "gram").select("earliest.*"), length))
-    earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "at")).alias("earliest"), F.count("*").alias("n")).filter("n > 1")
-    later = (strings.join(earliest, "string").filter(F.struct("doc_id", "at") != F.col("earliest"))
-             .select("doc_id", F.col("at").alias("start"), (F.col("at") + length).alias("end")))
-    return again.unionByName(later)
+    varied = contents.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1")
+    blocks = contents.count() // BLOCK_RUNS + 1
+    # The runs around one anchor share a block, or several where they are too many.
+    part = F.pmod(F.col("content"), F.ceil(F.col("n") / BLOCK_RUNS))
+    dealt = contents.join(varied, "gram").select(
+        "earliest.*", F.pmod(F.xxhash64("gram", part), F.lit(blocks)).alias("block"), (F.col("n") > BLOCK_RUNS).alias("split"))
+    found = stored(_windows(texts, dealt, length).groupBy("block").applyInPandas(
+        lambda block: repeats_in_block(block, length), "doc_id long, start long, end long, string long"))
+    shared = found.filter("string is not null")
+    earliest = shared.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n")).filter("n > 1")
+    elsewhere = shared.join(earliest, "string").filter(F.struct("doc_id", "start") != F.col("earliest"))
+    spans = ["doc_id", "start", "end"]
+    return again.unionByName(found.filter("string is null").select(*spans)).unionByName(elsewhere.select(*spans))
 
 
 def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
