@@ -1,90 +1,71 @@
 """Exact order statistics without funnelling a whole column into one task.
 
-Spark's exact ``percentile`` merges every distinct value into a single
-buffer, which does not scale.  Here an approximate sketch (mergeable, built by
-partial aggregation) brackets the wanted ranks, the rows below the bracket
-are counted, and only the distinct values inside the bracket reach the
-driver.  Brackets are narrowed until they are small, so the driver never
-holds more than ``max_collect`` values whatever the table size.
+Spark's exact ``percentile`` merges every distinct value into a single buffer,
+which does not scale.  Here equal values are counted first.  Splits taken from
+an approximate sketch then cut the distinct values into ranges; ranges that
+hold a wanted rank are cut again until few values are left.  Ties count once,
+so every cut narrows the search, and the driver never receives more than
+``max_collect`` values.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_COLLECT = 50_000
+SPLITS = 64
 
 
-def _clean(df: DataFrame, column: str) -> DataFrame:
+def _value_counts(df: DataFrame, column: str) -> DataFrame:
     v = F.col(column).cast("double")
-    return df.select(v.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    return (df.select(v.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+            .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
 
 
-def exact_quantiles(df: DataFrame, column: str, qs: list[float],
-                    accuracy: int = 10_000,
+def _ranges(counts: DataFrame, inside: Column, accuracy: int) -> list:
+    """Consecutive value ranges (lo, hi, rows, distinct), cut finely where ``inside`` holds."""
+    at = [i / SPLITS for i in range(1, SPLITS)]
+    splits = counts.filter(inside).agg(F.percentile_approx("v", at, accuracy).alias("s")).first()["s"]
+    place = F.size(F.filter(F.lit(sorted(set(splits))), lambda s: s < F.col("v")))
+    return (counts.groupBy(place.alias("place"))
+            .agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("rows"), F.count("*").alias("distinct"))
+            .orderBy("place").collect())
+
+
+def exact_quantiles(df: DataFrame, column: str, qs: list[float], accuracy: int = 10_000,
                     max_collect: int = MAX_COLLECT) -> list[float | None]:
     """Linearly interpolated quantiles at position q*(n-1) of the sorted values.
 
     NULL and NaN are ignored.  Returns None for every q on empty input.
     """
-    base = _clean(df, column)
-    n = base.count()
-    if n == 0:
-        return [None] * len(qs)
-    if n <= max_collect:
-        # Small input: the exact aggregate's buffer is bounded by n.
-        row = base.agg(*[F.percentile("v", F.lit(float(q))).alias(f"q{i}")
-                         for i, q in enumerate(qs)]).first()
-        return [row[f"q{i}"] for i in range(len(qs))]
-    return [_one_quantile(base, n, q, accuracy, max_collect) for q in qs]
-
-
-def _one_quantile(base: DataFrame, n: int, q: float, accuracy: int,
-                  max_collect: int) -> float:
-    h = q * (n - 1)
-    k0, k1 = math.floor(h), math.ceil(h)
-    lo = hi = None          # bracket bounds; None means unbounded
-    below, m = 0, n         # rows strictly below lo; rows inside the bracket
-    acc = accuracy
-    v = F.col("v")
-
-    def inside(a, b):
-        cond = F.lit(True)
-        if a is not None:
-            cond = cond & (v >= F.lit(a))
-        if b is not None:
-            cond = cond & (v <= F.lit(b))
-        return cond
-
-    while m > max_collect:
-        sub = base.filter(inside(lo, hi))
-        eps = 3.0 / acc
-        fa = max(0.0, (k0 - below) / m - eps)
-        fb = min(1.0, (k1 - below + 1) / m + eps)
-        a, b = sub.agg(F.percentile_approx("v", F.array(F.lit(fa), F.lit(fb)),
-                                           acc).alias("ab")).first()["ab"]
-        stats = sub.agg(F.count_if(v < F.lit(a)).alias("lt"),
-                        F.count_if((v >= F.lit(a)) & (v <= F.lit(b))).alias("in")).first()
-        new_below, new_m = below + stats["lt"], stats["in"]
-        if new_below <= k0 and k1 < new_below + new_m and new_m < m:
-            lo, hi, below, m = a, b, new_below, new_m
-        elif acc < 10_000_000:
-            acc *= 10          # the sketch missed or did not narrow: refine it
-        else:
-            break
-    counts = (base.filter(inside(lo, hi)).groupBy("v").count()
-              .orderBy("v").collect())
-    x0 = x1 = None
-    cum = below
-    for r in counts:
-        nxt = cum + r["count"]
-        if x0 is None and k0 < nxt:
-            x0 = r["v"]
-        if k1 < nxt:
-            x1 = r["v"]
-            break
-        cum = nxt
-    return x0 + (h - k0) * (x1 - x0)
+    counts = _value_counts(df, column).persist()
+    try:
+        total, left = counts.agg(F.sum("n"), F.count("*")).first()
+        if not total:
+            return [None] * len(qs)
+        ranks = sorted({end(q * (total - 1)) for q in qs for end in (math.floor, math.ceil)})
+        inside, below = F.lit(True), [(-math.inf, 0)]
+        while left > max_collect:
+            held, before = [], 0
+            for r in _ranges(counts, inside, accuracy):
+                if any(before <= k < before + r["rows"] for k in ranks):
+                    held.append((r, before))
+                before += r["rows"]
+            inside = reduce(lambda a, b: a | b, [F.col("v").between(r["lo"], r["hi"]) for r, _ in held])
+            below, narrowed = [(r["lo"], b) for r, b in held], sum(r["distinct"] for r, _ in held)
+            if narrowed >= left:
+                raise ValueError(f"{len(qs)} quantiles need more than {max_collect} values at once")
+            left = narrowed
+        found, starts, seen = {}, dict(below), 0
+        for v, n in counts.filter(inside).orderBy("v").collect():
+            seen = starts.get(v, seen)
+            found.update({k: v for k in ranks if seen <= k < seen + n})
+            seen += n
+    finally:
+        counts.unpersist()
+    low = [math.floor(q * (total - 1)) for q in qs]
+    return [found[k] + (q * (total - 1) - k) * (found[math.ceil(q * (total - 1))] - found[k]) for q, k in zip(qs, low)]
