@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tarifflow import config
 from tarifflow.functions.quantiles import exact_quantiles
 from tarifflow.operators import premium
 from tarifflow.plans import monitoring, publishing
 from tarifflow.plans.relations import Relations
 from tarifflow.sources import raw
+from tarifflow.sources.model_tables import load_bundle
 
 
 def test_lift_table_shares_deciles_among_ties(spark):
@@ -82,3 +84,11 @@ def test_quantiles_of_many_ties_and_values(spark):
         k = int(q * (len(values) - 1))
         upper = ordered[min(k + 1, len(values) - 1)]
         assert got == pytest.approx(ordered[k] + (q * (len(values) - 1) - k) * (upper - ordered[k]))
+
+
+def test_unchanged_tariff_moves_no_policy(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    monkeypatch.setattr(monitoring, "selected_bundle", lambda *_: (load_bundle(spark, folder), config.DEFAULT_COMBINATION))
+    rows = monitoring.tariff_change_impact(spark, folder).collect()
+    assert rows and all(r["deployed_tier"] == r["new_tier"] and r["deployed_premium"] == r["new_premium"] for r in rows)
+    assert sum(r["n_policies"] for r in rows) == Relations.load(spark, folder).mart_freq.count()
