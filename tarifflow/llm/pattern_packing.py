@@ -6,7 +6,8 @@ fill a sequence exactly; non-negative least squares finds how often to repeat
 each so that their sum meets the histogram; the counts are rounded, and what is
 left over is packed best-fit in decreasing length.  Pieces then get their
 places by their rank among pieces of the same length; ranks are counted in
-many small groups, so a frequent length never meets in one task.
+many small groups, so a frequent length never meets in one task.  The token ids
+go with their pieces: a sequence is its pieces' ids in the order of ``offset``.
 
 Defined results: a null or empty text is one piece that holds only the end
 token; only texts longer than a sequence are cut, into full pieces and a rest;
@@ -17,21 +18,24 @@ columns are ignored.
 from __future__ import annotations
 
 import os
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarifflow.llm.storage import stored
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # One in so many three-document patterns is tried; every length stays in some of them.
 THINNING = 16
-GROUP_ROWS = 100_000
+# A piece has up to 8 KB of ids, so a group has 40 MB at most.
+GROUP_ROWS = 5_000
+# Ids that a task gathers before it hands them on.
+BATCH_BYTES = 4 << 20
 CACHED_WORDS = 1_000_000
 _ENCODED: dict[str, dict[str, bytes]] = {}
 
@@ -77,21 +81,30 @@ class WordTokens:
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_token: int = 0) -> DataFrame:
-    """doc_id, piece, start, length and CRC-32 of the ids of every piece of every text."""
+    """doc_id, piece, start, length and ids (little-endian unsigned 32-bit) of every piece of every text."""
     end = np.array([end_token], dtype="<u4").tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def handed(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds.values())], names=list(kinds))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(tokenizer_path)
+        rows, size = [], 0
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = tokens.encode(text or "") + end
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                ids = tokens.encode(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc_id.as_py(), piece, at // 4, len(part) // 4, part))
+                    size += len(part)
+                    if size >= BATCH_BYTES:
+                        yield handed(rows)
+                        rows, size = [], 0
+        if rows:
+            yield handed(rows)
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(cut, PIECES)
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
 
 def length_patterns(capacity: int) -> np.ndarray:
@@ -195,15 +208,15 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` with sequence_id and offset, gapless from 0 in each sequence.
 
     ``pieces`` is read several times and should be stored; only its columns
-    length, doc_id and piece matter.
+    length, doc_id and piece matter, and all others are kept.
     """
     spark = pieces.sparkSession
-    groups = max(1, pieces.count() // GROUP_ROWS)
-    dealt = pieces.withColumn("dealt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    sizes = dealt.groupBy("length", "dealt").agg(F.count("*").alias("n"))
     histogram = np.zeros(capacity + 1, dtype=np.int64)
-    for row in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect():
+    for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect():
         histogram[row["length"]] = row["n"]
+    groups = F.get(F.lit((histogram // GROUP_ROWS + 1).tolist()), F.col("length"))
+    dealt = pieces.withColumn("dealt", F.pmod(F.xxhash64("doc_id", "piece"), groups))
+    sizes = dealt.groupBy("length", "dealt").agg(F.count("*").alias("n"))
     places = spark.sparkContext.broadcast(_Places(plan_sequences(histogram, capacity)))
     before = Window.partitionBy("length").orderBy("dealt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("length", "dealt", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))

@@ -56,8 +56,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return pattern_packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file())
+    """Places of all documents in sequences of 2048 tokens, with a checksum of the ids packed there."""
+    packed = pattern_packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

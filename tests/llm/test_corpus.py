@@ -92,6 +92,16 @@ def test_packing_places_every_token_once(spark):
     assert pattern_packing.pack_documents(documents(spark, []), path).count() == 0
 
 
+def test_packed_pieces_hold_the_ids_of_their_texts(spark):
+    texts = ["one two three", "", "word " * 5000, "one two three"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = pattern_packing.pack_documents(documents(spark, texts), path).orderBy("doc_id", "start").collect()
+    found = {i: b"".join(r["ids"] for r in rows if r["doc_id"] == i) for i in range(len(texts))}
+    tokens = pattern_packing.WordTokens(path)
+    assert found == {i: tokens.encode(t) + bytes(4) for i, t in enumerate(texts)}
+    assert all(len(r["ids"]) == 4 * r["length"] for r in rows)
+
+
 @pytest.mark.parametrize("text", ["The, the. THE <|endoftext|>. it's, 9. É. ..", " ,", "a\tb\x1cc, d"])
 def test_word_tokens_equal_whole_text_tokens(text):
     tokens = pattern_packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
