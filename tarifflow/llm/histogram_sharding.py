@@ -6,7 +6,8 @@ of the corpus can be divided.  Splitters between shards are found by counting
 exact bytes below equally spaced probes, all splitters and all partitions at
 once, and narrowing the probes around each splitter until its shard boundary is
 within tolerance.  Only these sums reach the driver.  Then each row knows its
-shard, and one exchange numbers the rows within shards.
+shard, and one exchange brings the rows, with all their columns, to their
+shards and numbers them there.
 
 Defined results: a null text has no bytes; every row counts one byte besides
 its text, so empty texts are spread too; rows with the same id and text are all
@@ -30,11 +31,15 @@ KEYS = 2**63
 
 @dataclass(frozen=True)
 class Balance:
-    """``tolerance`` is a share of one shard's bytes; ``probes`` are set for each splitter and pass."""
+    """``tolerance`` is a share of one shard's bytes; ``probes`` are set for each splitter and pass.
+
+    Rows are numbered in groups of about ``group_rows`` rows and ``group_bytes`` bytes at most.
+    """
 
     tolerance: float = 0.002
     probes: int = 64
     group_rows: int = 100_000
+    group_bytes: int = 1 << 26
 
 
 def sort_key(text: str = "text", doc_id: str = "doc_id") -> Column:
@@ -42,8 +47,8 @@ def sort_key(text: str = "text", doc_id: str = "doc_id") -> Column:
     return head.bitwiseOR(F.xxhash64(doc_id).bitwiseAND(F.lit(2**ID_BITS - 1)))
 
 
-def find_splitters(sizes: DataFrame, shards: int, how: Balance = Balance()) -> tuple[list[int], int]:
-    """Smallest key of each shard but the first, and the number of rows, from (key, size) rows."""
+def find_splitters(sizes: DataFrame, shards: int, how: Balance = Balance()) -> tuple[list[int], int, int]:
+    """Smallest key of each shard but the first, and the numbers of rows and bytes, from (key, size) rows."""
     total, rows = sizes.agg(F.sum("size"), F.count("*")).first()
     targets = [(total or 0) * i / shards for i in range(1, shards)]
     # For each splitter: a range of keys that holds it and the bytes below that range.
@@ -74,7 +79,7 @@ def find_splitters(sizes: DataFrame, shards: int, how: Balance = Balance()) -> t
                 found[i] = min(near[1], KEYS - 1)
             else:
                 ranges[i] = (at, min(at + step, high), below)
-    return [found[i] for i in range(len(targets))], rows
+    return [found[i] for i in range(len(targets))], rows, total or 0
 
 
 def shard(documents: DataFrame, shards: int = 8, how: Balance = Balance()) -> DataFrame:
@@ -84,8 +89,8 @@ def shard(documents: DataFrame, shards: int = 8, how: Balance = Balance()) -> Da
     memory or on disk while splitters are searched; lost parts are computed anew.
     """
     sizes = documents.select("key", "size").persist()
-    splitters, rows = find_splitters(sizes, shards, how)
-    groups = max(1, rows // how.group_rows)
+    splitters, rows, total = find_splitters(sizes, shards, how)
+    groups = max(1, rows // how.group_rows, total // how.group_bytes)
     shard_of = sum((F.when(F.col("key") >= s, 1).otherwise(0) for s in splitters), F.lit(0)).cast("int")
     # Rows are numbered in groups of bounded size, each behind the groups before it.
     group = F.pmod(F.xxhash64("key"), F.lit(groups))

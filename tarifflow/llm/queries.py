@@ -85,11 +85,11 @@ def formatted_digests(conversations: DataFrame) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes."""
-    sized = histogram_sharding.sized(_table(spark, data_dir, "documents").select("doc_id", "text"))
-    # The texts themselves needn't move for this report.
-    brief = sized.select("doc_id", "key", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return histogram_sharding.shard(brief).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    sharded = histogram_sharding.shard(histogram_sharding.sized(_table(spark, data_dir, "documents").select("doc_id", "text")))
+    # Taken from the texts as they lie in their shards.
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    return sharded.select(
+        "doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ All texts, chat turns and credentials here are made up for the tests.
 import hashlib
 import os
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from tarifflow.llm import (benchmark_leaks, chat_format, histogram_sharding, licence_digests, passage_attention,
-                           pattern_packing, repeated_spans, robust_outliers, secret_ownership)
+                           pattern_packing, queries, repeated_spans, robust_outliers, secret_ownership)
 
 DOCS = "doc_id long, text string, lang string, source string, count long"
 ODD_TEXTS = [None, "", " ", "\n", "é", "a" * 5000, "one two", "one two", "word " * 30000]
@@ -182,6 +183,15 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert histogram_sharding.shard(histogram_sharding.sized(documents(spark, []))).count() == 0
 
 
+def test_whole_texts_move_to_their_shards(spark, tmp_path):
+    texts = ODD_TEXTS + ["some text"] * 20
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    sharded = queries.document_shards(spark, str(tmp_path))
+    assert {r["doc_id"]: r["text_crc32"] for r in sharded.collect()} == {i: zlib.crc32((t or "").encode()) for i, t in enumerate(texts)}
+    plan = sharded._jdf.queryExecution().optimizedPlan().toString()
+    assert "crc32" in plan[:plan.index("Window")] and "crc32" not in plan[plan.index("Window"):]
+
+
 def test_licences_by_canonical_form(spark):
     notice = "RELEASED under the MIT Licence"
     docs = documents(spark, [f"prose\n{notice}!\nmore", notice, "Copyright (c) 2020 Someone", *ODD_TEXTS])
