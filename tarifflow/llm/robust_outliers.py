@@ -9,7 +9,8 @@ distance are rejected, after simple base rules.
 Each concentration step is one aggregate: moments are summed by group and
 distance bin, and the bins with the smallest distances are added up until they
 hold the wanted share of rows.  Groups of any size cost the same few sums.
-Small groups are judged with their language, and small languages with all texts.
+Small groups are judged by the estimate for all texts of their language, and
+those of small languages by the estimate for the whole corpus.
 
 Defined results: words are runs of characters other than ASCII white space;
 null and empty texts have no words and fail the base rules; rows that fail them
@@ -41,12 +42,15 @@ LEAST_SPREAD = [0.08, 0.35, 0.06, 0.06]
 
 @dataclass(frozen=True)
 class Outliers:
-    """``cutoff`` bounds the squared distance; ordinary vectors would exceed it about once in 10**8."""
+    """``cutoff`` bounds the squared distance; ordinary vectors would exceed it about once in 10**8.
+
+    Mean and covariance of four columns are 14 numbers; of ``least_rows`` rows, the kept share is nearly two for each.
+    """
 
     kept_share: float = 0.75
     cutoff: float = 43.0
     steps: int = 4
-    least_rows: int = 400
+    least_rows: int = 35
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -111,15 +115,18 @@ def _estimate(group: pd.DataFrame, share: float) -> tuple[np.ndarray, np.ndarray
     return mean, np.linalg.inv(widened)
 
 
-def distances(vectors: DataFrame, how: Outliers = Outliers()) -> DataFrame:
-    """``vectors`` (a string ``stratum`` and the columns of ``VECTOR``) with their squared ``distance``."""
+def distances(vectors: DataFrame, samples: DataFrame, how: Outliers = Outliers()) -> DataFrame:
+    """``vectors`` with their squared ``distance`` from the estimate that ``samples`` give for their stratum.
+
+    Both have a string ``stratum`` and the columns of ``VECTOR``.
+    """
     d = range(len(VECTOR))
     x = [F.col(c) for c in VECTOR]
-    model = vectors.groupBy("stratum").agg(F.array(*(F.percentile_approx(c, 0.5, 1000) for c in VECTOR)).alias("mean"))
+    model = samples.groupBy("stratum").agg(F.array(*(F.percentile_approx(c, 0.5, 1000) for c in VECTOR)).alias("mean"))
     first = np.diag(1 / np.square(LEAST_SPREAD)).ravel().tolist()
     model = stored(model.withColumn("precision", F.array(*map(F.lit, first))))
 
-    def apply(model: DataFrame) -> DataFrame:
+    def apply(vectors: DataFrame, model: DataFrame) -> DataFrame:
         off = [x[i] - F.col("mean")[i] for i in d]
         square = sum((off[i] * off[j] * F.col("precision")[i * len(VECTOR) + j] for i in d for j in d), F.lit(0.0))
         return vectors.join(model, "stratum").withColumn("distance", F.greatest(square, F.lit(0.0))).drop("mean", "precision")
@@ -129,11 +136,11 @@ def distances(vectors: DataFrame, how: Outliers = Outliers()) -> DataFrame:
         return pd.DataFrame({"stratum": [key[0]], "mean": [mean], "precision": [precision.ravel()]})
 
     for _ in range(how.steps):
-        moments = apply(model).groupBy("stratum", F.floor(16 * F.log1p("distance")).alias("bin")).agg(
+        moments = apply(samples, model).groupBy("stratum", F.floor(16 * F.log1p("distance")).alias("bin")).agg(
             F.count("*").alias("n"), *(F.sum(x[i]).alias(f"s{i}") for i in d),
             *(F.sum(x[i] * x[j]).alias(f"s{i}{j}") for i in d for j in d if i <= j))
         model = stored(moments.groupBy("stratum").applyInPandas(fit, "stratum string, mean array<double>, precision array<double>"))
-    return apply(model)
+    return apply(vectors, model)
 
 
 def judge(documents: DataFrame, how: Outliers = Outliers()) -> DataFrame:
@@ -145,9 +152,13 @@ def judge(documents: DataFrame, how: Outliers = Outliers()) -> DataFrame:
         "lines": 10 * F.col("n_dup_lines") / words, "repeats": F.col("n_repeat_words") / words})
     groups = good.groupBy("lang", "source").agg(F.count("*").alias("n")).withColumn(
         "in_lang", F.sum("n").over(Window.partitionBy("lang")))
-    stratum = (F.when(F.col("n") >= how.least_rows, F.concat_ws("\1", "lang", "source"))
-               .when(F.col("in_lang") >= how.least_rows, F.col("lang")).otherwise("\2"))
-    placed = good.join(stored(groups.select("lang", "source", stratum.alias("stratum"))), ["lang", "source"])
-    far = distances(placed, how).select("doc_id", *COUNTS, "base_failed", "distance")
+    own, everything = F.concat_ws("\1", "lang", "source"), F.lit("\2")
+    stratum = (F.when(F.col("n") >= how.least_rows, own)
+               .when(F.col("in_lang") >= how.least_rows, F.col("lang")).otherwise(everything))
+    groups = stored(groups.select("lang", "source", stratum.alias("stratum")))
+    # A text counts in every estimate that covers it, whichever it is judged by.
+    samples = (good.select(*VECTOR, F.explode(F.array(own, "lang", everything)).alias("stratum"))
+               .join(groups.select("stratum").distinct(), "stratum", "left_semi"))
+    far = distances(good.join(groups, ["lang", "source"]), samples, how).select("doc_id", *COUNTS, "base_failed", "distance")
     failed = measured.filter("base_failed").select("doc_id", *COUNTS, "base_failed", F.lit(None).cast("double").alias("distance"))
     return far.unionByName(failed).withColumn("kept", F.coalesce(F.col("distance") <= how.cutoff, F.lit(False)))

@@ -68,6 +68,15 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(spark):
     assert robust_outliers.judge(documents(spark, [])).count() == 0
 
 
+def test_small_bad_source_is_judged_by_its_language(spark):
+    rng = random.Random(11)
+    rows = [(i, prose(rng, rng.randrange(30, 300)), "en", "large", 0) for i in range(450)]
+    rows += [(450 + i, prose(rng, 60).replace(" ", "### "), "en", "small", 0) for i in range(30)]
+    rows += [(480 + i, prose(rng, 60).replace(" ", "### "), "xx", "small", 0) for i in range(10)]
+    kept = {r["doc_id"]: r["kept"] for r in robust_outliers.judge(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(kept[i] for i in range(450)) and not any(kept[i] for i in range(450, 490))
+
+
 def test_packing_places_every_token_once(spark):
     rng = random.Random(6)
     docs = documents(spark, [prose(rng, rng.randrange(1, 900)) for _ in range(150)] + ODD_TEXTS)
