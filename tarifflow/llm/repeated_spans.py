@@ -155,9 +155,16 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     return again.unionByName(found.filter("string is null").select(*spans)).unionByName(elsewhere.select(*spans))
 
 
+def _one_row_each(texts: DataFrame) -> DataFrame:
+    """``texts`` without repeated rows; only texts whose doc_id occurs again are compared."""
+    again = stored(texts.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id"))
+    return texts.join(again, "doc_id", "left_anti").unionByName(stored(texts.join(again, "doc_id", "left_semi").distinct()))
+
+
 def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes) of every text."""
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("raw"))
+    texts = _one_row_each(texts)
     spans = repeated_spans(texts, length).groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 

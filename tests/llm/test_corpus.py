@@ -50,6 +50,16 @@ def test_repeated_spans_match_plain_rule(spark):
     assert {r["doc_id"]: (r["n_removed"], hashlib.sha256(r["kept"]).hexdigest()) for r in found} == want
 
 
+def test_passage_of_a_repeated_row_stays_once(spark):
+    rng = random.Random(10)
+    passage = prose(rng, 60)
+    texts = [prose(rng, 30) + passage + prose(rng, 30) for _ in range(4)]
+    docs = documents(spark, texts)
+    found = repeated_spans.remove_repeats(docs.union(docs.filter("doc_id in (0, 2)"))).collect()
+    want = plain_removal({i: t.encode() for i, t in enumerate(texts)})
+    assert sorted((r["doc_id"], r["n_removed"], hashlib.sha256(r["kept"]).hexdigest()) for r in found) == [(i, *want[i]) for i in range(4)]
+
+
 def test_repeated_words_match_plain_rule():
     rng = random.Random(4)
     for n in (0, 7, 8, 9, 60, 200):
