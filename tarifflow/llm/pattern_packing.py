@@ -17,7 +17,6 @@ columns are ignored.
 
 from __future__ import annotations
 
-import os
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -28,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarifflow.llm.storage import stored
+from tarifflow.llm.word_tokens import WordTokens
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # One in so many three-document patterns is tried; every length stays in some of them.
@@ -36,48 +36,6 @@ THINNING = 16
 GROUP_ROWS = 5_000
 # Ids that a task gathers before it hands them on.
 BATCH_BYTES = 4 << 20
-CACHED_WORDS = 1_000_000
-_ENCODED: dict[str, dict[str, bytes]] = {}
-
-
-class WordTokens:
-    """Token ids of whole texts, as little-endian unsigned 32-bit numbers.
-
-    The tokenizer never joins characters across a space or line feed, so each
-    distinct stretch between them is encoded once and looked up from then on.
-    """
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known = _ENCODED.setdefault(path, {"": b""})
-
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join([self.known[w] for w in words])
-        except KeyError:
-            self._learn(set(words))
-            return b"".join([self.known[w] for w in words])
-
-    def _learn(self, words: set[str]) -> None:
-        """Look up all ``words`` from now on; what differs in case or a last mark is encoded once."""
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-            known[""] = b""
-        parts = {}
-        for w in words:
-            if w not in known:
-                # A comma or full stop after a letter is a token of its own.
-                stem, mark = (w[:-1], w[-1]) if w[-1] in ",." and w[-2:-1].isalpha() else (w, "")
-                parts[w] = stem.lower() if stem.isascii() and stem.isalpha() else stem, mark
-        new = list({p for pair in parts.values() for p in pair if p not in known})
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[w] = np.array(e.ids, dtype="<u4").tobytes()
-        for w, (stem, mark) in parts.items():
-            known[w] = known[stem] + known[mark]
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_token: int = 0) -> DataFrame:
@@ -92,11 +50,11 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048
         tokens = WordTokens(tokenizer_path)
         rows, size = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = tokens.encode(text.as_py() or "") + end
+            for doc_id, text_ids in zip(batch.column("doc_id").to_pylist(), tokens.encode_column(batch.column("text"))):
+                ids = text_ids + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id.as_py(), piece, at // 4, len(part) // 4, part))
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
                     size += len(part)
                     if size >= BATCH_BYTES:
                         yield handed(rows)

@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarifflow.llm import (benchmark_leaks, chat_format, histogram_sharding, jaccard_join, licence_digests,
-                           passage_attention, pattern_packing, repeated_spans, robust_outliers, secret_ownership)
+from tarifflow.llm import (benchmark_leaks, chat_format, collocations, fill_in_middle, histogram_sharding,
+                           jaccard_join, licence_digests, passage_attention, pattern_packing, repeated_spans,
+                           robust_outliers, secret_ownership, token_shards)
+from tarifflow.llm.storage import new_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,6 +63,26 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token ids in searchable shard files; places and checksums are read back from these."""
+    path = new_path(spark)
+    token_shards.write_shards(_table(spark, data_dir, "documents"), path, tokenizer_file())
+    return token_shards.documents_of(token_shards.read_shards(spark, path)).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def middle_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents rearranged for fill-in-the-middle training, as digests of the new and the restored texts."""
+    made = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics of every document, and whether it is kept by the base rules and as no outlier."""
     return robust_outliers.judge(_table(spark, data_dir, "documents")).select(

@@ -6,13 +6,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tarifflow.session import checkpoint_dir
 
 
+def new_path(spark: SparkSession) -> str:
+    """A path under the shared checkpoint folder that nothing else uses."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and reread."""
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    path = new_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,11 +8,11 @@ import os
 import random
 import zlib
 
-import pytest
 from pyspark.sql import functions as F
 
 from tarifflow.llm import (benchmark_leaks, chat_format, histogram_sharding, licence_digests, passage_attention,
                            pattern_packing, queries, repeated_spans, robust_outliers, secret_ownership)
+from tarifflow.llm.word_tokens import WordTokens
 
 DOCS = "doc_id long, text string, lang string, source string, count long"
 ODD_TEXTS = [None, "", " ", "\n", "é", "a" * 5000, "one two", "one two", "word " * 30000]
@@ -117,18 +117,10 @@ def test_packed_pieces_hold_the_ids_of_their_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = pattern_packing.pack_documents(documents(spark, texts), path).orderBy("doc_id", "start").collect()
     found = {i: b"".join(r["ids"] for r in rows if r["doc_id"] == i) for i in range(len(texts))}
-    tokens = pattern_packing.WordTokens(path)
-    assert found == {i: tokens.encode(t) + bytes(4) for i, t in enumerate(texts)}
+    assert found == {i: ids + bytes(4) for i, ids in enumerate(WordTokens(path).encode_all(texts))}
     assert all(len(r["ids"]) == 4 * r["length"] for r in rows)
 
 
-@pytest.mark.parametrize("text", ["The, the. THE <|endoftext|>. it's, 9. É. ..", " ,", "a\tb\x1cc, d"])
-def test_word_tokens_equal_whole_text_tokens(text):
-    tokens = pattern_packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = tokens.tokenizer.encode(text, add_special_tokens=False).ids
-    assert tokens.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)
-
-
 def test_quality_scores_on_held_out_texts(spark):
     rng = random.Random(7)
     texts = [prose(rng, 150) if i % 2 else prose(rng, 120) + " " + prose(rng, 60).upper() for i in range(300)]
