@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarifflow.llm.storage import stored
-from tarifflow.llm.word_tokens import WordTokens
+from tarifflow.llm.word_tokens import word_tokens
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # One in so many three-document patterns is tried; every length stays in some of them.
@@ -47,7 +47,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds.values())], names=list(kinds))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_path)
+        tokens = word_tokens(tokenizer_path)
         rows, size = [], 0
         for batch in batches:
             for doc_id, text_ids in zip(batch.column("doc_id").to_pylist(), tokens.encode_column(batch.column("text"))):

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarifflow.llm.wavelet_matrix import WaveletMatrix
-from tarifflow.llm.word_tokens import WordTokens
+from tarifflow.llm.word_tokens import word_tokens
 
 # ``part`` numbers the ranges of doc_id that one task stored, ``before`` counts the part's tokens in
 # earlier shards; doc_ids and ends (tokens up to the end of each document) have an entry per document.
@@ -47,7 +47,7 @@ def write_shards(documents: DataFrame, path: str, tokenizer_path: str, end_token
                                           names=[name for name, _ in _SHARD_TYPES])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, part = WordTokens(tokenizer_path), TaskContext.get().partitionId()
+        tokens, part = word_tokens(tokenizer_path), TaskContext.get().partitionId()
         doc_ids, texts, size, before = [], [], 0, 0
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens.encode_column(batch.column("text"))):

@@ -8,6 +8,7 @@ punctuation and composed characters, which leave such words as they are.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterator
@@ -21,7 +22,11 @@ from tarifflow.llm.text_hashes import blocks
 CACHED_WORDS = 1_000_000
 # Lower-casing and composing leave no choice up to here; beyond it the tokenizer's own rules decide.
 _WIDE = re.compile("[^\x00-\xff]")
-_KNOWN: dict[str, dict[str, bytes]] = {}
+
+@functools.cache
+def word_tokens(path: str) -> "WordTokens":
+    """The encoder of a tokenizer file; tasks that run in one process share it and the words it knows."""
+    return WordTokens(path)
 
 
 class WordTokens:
@@ -39,7 +44,7 @@ class WordTokens:
         vocabulary = self.merges.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self.known = _KNOWN.setdefault(path, {"": b""})
+        self.known = {"": b""}
 
     def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text of an Arrow column, null as empty, a few megabytes of texts at a time."""

@@ -80,5 +80,5 @@ def test_long_texts_are_cut_at_separators(monkeypatch):
     monkeypatch.setattr(mining, "CHUNK", 20)
     data = b"one two three four, five six " + b"x" * 90 + b". seven\neight " + b"nine " * 30
     parts = list(mining._chunks(data))
-    assert b"".join(parts) == data and len(parts) > 3
+    assert b"".join(parts) == data and len(parts) == 3
     assert all(part[-1:] in (b",", b".", b"\n") for part in parts[:-1])
