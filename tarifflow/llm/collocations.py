@@ -28,19 +28,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarifflow.llm.storage import stored
-from tarifflow.llm.text_hashes import SpanHasher, mix
+from tarifflow.llm.text_hashes import SpanHasher, blocks, mix
 
 BLANKS, SEPARATORS = b" \t", b".,;:!?\n\v\f\r"
 # Texts are hashed in chunks of about this many bytes.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 # Most frequent phrases and words with numbers, the side of a tile, and the pairs that make it dense.
 NUMBERED, SIDE, DENSE = 8_192, 1_024, 50_000
 # Pairs that a task gathers before it counts them, and distinct words that it keeps.
-PAIRS, WORDS = 2_000_000, 500_000
+PAIRS, WORDS = 1_000_000, 250_000
 RARE_BITS = 1 << 26
 
 _LOWER = bytes(range(256)).lower()
@@ -64,11 +65,12 @@ def _chunks(data: bytes) -> Iterator[bytes]:
 
 def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
-        rows = pd.Series(range(batch.num_rows)).groupby(batch.column("lang").to_pandas()).indices
-        for lang, at in rows.items():
-            # A line feed parts pieces, so no phrase crosses two texts.
-            for chunk in _chunks(b"\n".join(batch.column("text").take(pa.array(at)).to_pylist()).translate(_LOWER)):
-                yield lang, chunk
+        for i, j in blocks(pc.binary_length(batch.column("text")).to_pylist(), 4 * CHUNK):
+            langs, texts = batch.column("lang")[i:j].to_pandas(), batch.column("text")[i:j]
+            for lang, at in langs.groupby(langs).indices.items():
+                # A line feed parts pieces, so no phrase crosses two texts.
+                for chunk in _chunks(b"\n".join(texts.take(pa.array(at)).to_pylist()).translate(_LOWER)):
+                    yield lang, chunk
 
 
 class _Words:
