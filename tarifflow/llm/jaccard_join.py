@@ -3,17 +3,18 @@
 Two texts link when the Jaccard similarity of their shingle sets is at least
 ``percent`` / 100.  Sets are put in size bands; similar sets share a band or
 lie in neighbouring ones, and there their symmetric difference has a known
-bound k.  The shingle domain is dealt to partitions, each partition to
-``PARTS`` parts, so that some partition holds at most ``SPOILT`` of the
-differing shingles; a set's signatures are its contents in every choice of
-PARTS - SPOILT parts of a partition.  Any linked pair therefore shares a
-signature, which makes the join exact; every candidate is verified on the whole
-texts.
-
-Texts with equal sets are joined first and go on as one.  Within a bucket of
-equal signatures members are compared with one leader at a time, and only
-while the bucket still spans several components, so a large group of near
-copies costs a few comparisons a member and not one for each pair.
+bound k.  The shingle domain is dealt to more than k partitions, so linked sets
+have equal contents in some of them, and a set's signatures are its contents
+partition by partition.  Empty contents would bring unrelated texts together:
+a set gives signatures for them only where so many of its partitions are empty
+that they may be all it has in common with a linked set.  Any linked pair
+therefore shares a signature, which makes the join exact; every candidate is
+verified on the whole texts.
+
+Texts with equal sets are joined first and go on as one.  Shared signatures
+make families, and members are compared by how they differ from what most of
+their family holds, so a large group of near copies costs a few comparisons a
+member and not one for each pair.
 
 Defined results: words are runs of characters other than ASCII white space,
 A-Z lower-cased; a text with fewer words than a shingle has one shingle, the
@@ -36,8 +37,8 @@ from tarifflow.llm.components import smallest_reachable
 from tarifflow.llm.storage import stored
 from tarifflow.llm.text_hashes import SpanHasher, mix
 
-PARTS = 3
-SPOILT = 2
+# Partitions for each shingle in which linked sets can differ.
+PARTITIONS = 1.3
 BAND_RATIO = 1.4
 
 
@@ -82,13 +83,16 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
     for band, top in _bands(len(found), percent):
         # |A - B| + |B - A| <= (1 - s) / (1 + s) * (|A| + |B|), and neither exceeds the band's top.
         differing = (100 - percent) * 2 * top // (100 + percent)
-        partitions = differing // (SPOILT + 1) + 1
-        cell = (spread % np.uint64(partitions * PARTS)).astype(np.int64)
-        sums = np.zeros(partitions * PARTS, dtype=np.uint64)
-        np.add.at(sums, cell, spread)
-        sums = sums.reshape(partitions, PARTS)
-        tag = (np.arange(partitions, dtype=np.uint64) * np.uint64(PARTS) + np.uint64(band << 40))[:, None]
-        out.append(mix(mix(sums) + tag + np.arange(PARTS, dtype=np.uint64)).ravel())
+        partitions = int(PARTITIONS * differing) + 1
+        place = (spread % np.uint64(partitions)).astype(np.int64)
+        sums = np.zeros(partitions, dtype=np.uint64)
+        np.add.at(sums, place, spread)
+        filled = np.bincount(place, minlength=partitions) > 0
+        # Linked sets agree in this many partitions at least; with fewer empty ones, in one that isn't.
+        if partitions - filled.sum() >= partitions - differing:
+            filled[:] = True
+        tag = np.arange(partitions, dtype=np.uint64) + np.uint64(band << 40)
+        out.append(mix(mix(sums) + tag)[filled])
     return np.concatenate(out).view(np.int64)
 
 

@@ -23,6 +23,7 @@ CACHED_WORDS = 1_000_000
 # Lower-casing and composing leave no choice up to here; beyond it the tokenizer's own rules decide.
 _WIDE = re.compile("[^\x00-\xff]")
 
+
 @functools.cache
 def word_tokens(path: str) -> "WordTokens":
     """The encoder of a tokenizer file; tasks that run in one process share it and the words it knows."""
