@@ -172,28 +172,6 @@ def _links(near: DataFrame, how: Similarity) -> DataFrame:
     return central.unionByName(similar)
 
 
-def _maybe_among(ids: DataFrame):
-    """A test that holds for all ``ids`` and few others, so that most texts needn't be shuffled.
-
-    It is a bit map of their hashes, of 32 MB at most; should it fill up, more texts pass and
-    the join that follows sorts them out.
-    """
-    words = min(2**22, 1 << max(8, (ids.count() // 4).bit_length()))
-    place = lambda c: F.pmod(F.xxhash64(c), F.lit(64 * words))
-    bits = np.zeros(words, dtype=np.int64)
-    word, bit = F.shiftright(place("id"), 6), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {64 * words}L) & 63L as int))")
-    for row in ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toLocalIterator():
-        bits[row["word"]] = row["bits"]
-    known = ids.sparkSession.sparkContext.broadcast(bits)
-
-    @F.pandas_udf("boolean")
-    def test(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series((known.value[at >> 6] >> (at & 63)) & 1 == 1)
-
-    return lambda c: test(place(c))
-
-
 def similarity_components(documents: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
     summaries = stored(shingle_summaries(documents, how))
@@ -210,7 +188,7 @@ def similarity_components(documents: DataFrame, how: Similarity = Similarity())
             yield pd.DataFrame({"id": batch["id"], "family": batch["family"],
                                 "shingles": [shingles(t, how.words).view(np.int64) for t in batch["text"]]})
 
-    texts = documents.select(F.col("doc_id").alias("id"), "text").filter(_maybe_among(families)("id"))
+    texts = documents.select(F.col("doc_id").alias("id"), "text")
     near = stored(texts.join(families, "id").dropDuplicates(["id"])
                   .select("id", "family", "text").mapInPandas(list_shingles, "id long, family long, shingles array<long>"))
     labels = smallest_reachable(_links(near, how))
