@@ -9,7 +9,7 @@ from tarifflow.operators import quality
 from tarifflow.plans.preparation import build_marts
 from tarifflow.plans.relations import Relations
 from tarifflow.session import store_dir
-from tarifflow.sources.store import read_table, write_table
+from tarifflow.sources.store import read_table, write_group, write_table
 
 MARTS = ["mart_freq_features", "mart_sev_features"]
 
@@ -55,8 +55,7 @@ def publish_checked_marts(spark: SparkSession, data_dir: str, store: str | None
     failed = [f"{r['table_name']}.{r['column_name']} {r['check_name']}" for r in report.filter("failures > 0").collect()]
     if failed:
         raise ValueError(f"marts not published, failed tests: {', '.join(failed)}")
-    for name in MARTS:
-        write_table(rebuilt[name], f"{root}/published", name)
+    write_group({name: rebuilt[name] for name in MARTS}, root, "published_marts")
     outcomes = [df.groupBy("outcome").agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("table_name"), "outcome", "n_rows")
                 for name, df in (("policies", policies), ("claims", claims))]
     built = spark.createDataFrame([(m, "built", counts[m]) for m in MARTS], "table_name string, outcome string, n_rows bigint")

@@ -68,6 +68,20 @@ class Relations:
         return marts.with_split(self.mart_sev)
 
 
+@dataclass
+class StoredMarts:
+    """Both marts as stored; jobs that read them many times don't repeat the joins below them."""
+
+    mart_freq: DataFrame
+    mart_sev: DataFrame
+
+    def split_freq(self) -> DataFrame:
+        return marts.with_split(self.mart_freq)
+
+    def split_sev(self) -> DataFrame:
+        return marts.with_split(self.mart_sev)
+
+
 def delivered_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged policies carrying the claim count as delivered (before zeroing)."""
     policies = raw.load_policies(spark, data_dir).withColumn(

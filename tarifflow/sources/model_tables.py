@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tarifflow import config
 from tarifflow.sources.raw import table_path
-from tarifflow.sources.store import read_table, write_table
 
 # Upper bound on the rows of any model table read to the driver.
 MAX_MODEL_ROWS = 1_000_000
@@ -126,15 +125,6 @@ def load_bundle(spark: SparkSession, data_dir: str, models: list[str] | None = N
     return Bundle(load_model_tables(spark, data_dir, models))
 
 
-def store_model_tables(tables: dict[str, DataFrame], root: str, prefix: str) -> dict[str, int]:
-    """Store each model table as ``<prefix>_<table>``; return rows stored."""
-    return {name: write_table(df, root, f"{prefix}_{name}") for name, df in tables.items()}
-
-
-def read_model_tables(spark: SparkSession, root: str, prefix: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, f"{prefix}_{name}") for name in config.MODEL_TABLES}
-
-
 def identical(a: DataFrame, b: DataFrame) -> bool:
     """Same schema and same multiset of rows, doubles compared bit for bit."""
     if a.schema.simpleString() != b.schema.simpleString():

@@ -17,7 +17,7 @@ from tarifflow import config
 from tarifflow.operators import quoting
 from tarifflow.sources.model_tables import Bundle
 from tarifflow.sources.requests import stream_requests
-from tarifflow.sources.store import read_table
+from tarifflow.sources.store import read_table, write_table
 
 # Requests received more than this long after they were sent are left out
 # of the daily summary.
@@ -95,7 +95,7 @@ def quote_stream_daily_summary(spark: SparkSession, source: str, bundle: Bundle,
     summary = daily_summary(quotes)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/summary")
+        write_table(batch, base, "summary")
 
     query = (summary.writeStream.outputMode("complete")
              .option("checkpointLocation", f"{base}/_checkpoint")
