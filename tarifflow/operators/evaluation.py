@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tarifflow.functions import metrics
-from tarifflow.operators.scoring import tree_inputs
-from tarifflow.operators.tree_batches import flatten
+from tarifflow.operators.scoring import added_scores, feature_struct
+from tarifflow.operators.tree_masks import TreeMasks
 from tarifflow.sources.model_tables import Booster
 
 
@@ -41,63 +42,47 @@ def compare_severity(holdout: DataFrame) -> DataFrame:
                                             ("LGBM", "log_rmse", "c"), ("LGBM", "deviance", "d")])
 
 
-def round_losses(df: DataFrame, booster: Booster, label: str, family: str) -> np.ndarray:
-    """Mean holdout loss after each round 1..K in one pass over the rows.
+def _losses_after(rows: DataFrame, inputs: list[str], trees: TreeMasks, n_trees: int, family: str) -> list[float]:
+    """Mean loss of the rows after each of the trees is added to their score ``raw``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums, n = np.zeros(n_trees), 0
+        for batch in batches:
+            y, raw = batch["y"].to_numpy(), batch["raw"].to_numpy()
+            n += len(batch)
+            for i, values in enumerate(trees.leaf_values(batch[inputs].to_numpy(dtype=float, na_value=np.nan))):
+                raw = raw + values
+                # mu - y ln mu, or y / mu + ln mu
+                sums[i] += (np.exp(raw) - y * raw if family == "poisson" else y * np.exp(-raw) + raw).sum()
+        if n:
+            yield pd.DataFrame({"i": np.arange(n_trees), "loss": sums, "n": n})
+
+    means = rows.mapInPandas(run, "i int, loss double, n long").groupBy("i").agg((F.sum("loss") / F.sum("n")).alias("loss"))
+    return [r["loss"] for r in means.orderBy("i").collect()]
 
-    Each Arrow batch walks all trees once, takes prefix sums over trees and
-    emits per-round partial sums; only K numbers per batch leave the tasks.
+
+def round_losses(df: DataFrame, booster: Booster, label: str, family: str, patience: int = 30) -> list[float]:
+    """Mean holdout loss after each round, up to the block of ``patience`` rounds in which fitting stops.
+
+    Each block of trees continues from the scores of the one before, and trees after the stop are
+    never evaluated.  Without holdout rows there are no losses.
     """
-    names = [f"_x{i}" for i in range(len(booster.feature_cols))]
-    inputs = tree_inputs(booster)
-    x_df = df.select(F.col(label).cast("double").alias("_y"),
-                     *[inputs[f].alias(n) for n, f in zip(names, booster.feature_cols)])
-    flat = flatten(booster)
-    k = len(booster.trees)
-    base = booster.base_score
-    schema = T.StructType([T.StructField("round", T.IntegerType()),
-                           T.StructField("loss_sum", T.DoubleType()),
-                           T.StructField("n", T.LongType())])
-
-    def run(batches):
-        for pdf in batches:
-            rows = pdf[pdf["_y"].notna()]
-            if rows.empty:
-                continue
-            x = rows[names].to_numpy(dtype=float, na_value=np.nan)
-            y = rows["_y"].to_numpy(dtype=float)
-            per_tree = _leaf_values(x, flat)               # rows x K
-            raw = base + np.cumsum(per_tree, axis=1)
-            if family == "poisson":
-                loss = np.exp(raw) - y[:, None] * raw      # mu - y ln mu
-            else:
-                loss = y[:, None] * np.exp(-raw) + raw     # y / mu + ln mu
-            yield pd.DataFrame({"round": np.arange(1, k + 1, dtype=np.int32),
-                                "loss_sum": loss.sum(axis=0),
-                                "n": np.full(k, len(y), dtype=np.int64)})
-
-    sums = (x_df.mapInPandas(run, schema).groupBy("round")
-            .agg(F.sum("loss_sum").alias("s"), F.sum("n").alias("n")).collect())
-    out = np.full(k, np.nan)
-    for r in sums:
-        out[r["round"] - 1] = r["s"] / r["n"]
-    return out
-
-
-def _leaf_values(x: np.ndarray, flat: dict) -> np.ndarray:
-    rows = np.arange(x.shape[0])
-    cols = []
-    for root in flat["roots"]:
-        node = np.full(x.shape[0], root)
-        while True:
-            f = flat["feature"][node]
-            active = f >= 0
-            if not active.any():
-                break
-            xv = x[rows, np.where(active, f, 0)]
-            go_left = np.where(np.isnan(xv), flat["default_left"][node], xv <= flat["threshold"][node])
-            node = np.where(active, np.where(go_left, flat["left"][node], flat["right"][node]), node)
-        cols.append(flat["value"][node])
-    return np.column_stack(cols) if cols else np.zeros((x.shape[0], 0))
+    inputs = [f"x{i}" for i in range(len(booster.feature_cols))]
+    rows = (df.filter(F.col(label).isNotNull())
+            .select(F.col(label).cast("double").alias("y"), F.lit(booster.base_score).alias("raw"), feature_struct(booster).alias("x"))
+            .select("y", "raw", "x.*").persist())
+    spark, losses = df.sparkSession, []
+    for first in range(0, len(booster.trees), patience):
+        trees = TreeMasks(booster, first, first + patience)
+        found = _losses_after(rows, inputs, trees, len(booster.trees[first:first + patience]), family)
+        losses += found
+        if not found or stop_rounds(losses, patience)[0] < len(losses):
+            break
+        before, rows = rows, rows.withColumn("raw", added_scores(spark, trees, F.col("raw"), F.struct(*inputs))).persist()
+        rows.count()
+        before.unpersist()
+    rows.unpersist()
+    return losses
 
 
 def stop_rounds(losses: list[float], patience: int = 30) -> tuple[int, int]:

@@ -1,25 +1,23 @@
-"""Scoring with deployed GLMs and tree ensembles as column expressions.
+"""Scoring with deployed GLMs and tree ensembles.
 
-A GLM becomes ``exp`` of a linear expression; each tree becomes a nested
-``CASE WHEN`` over its splits.  Both compile into whole-stage generated code,
-need no shuffle and no broadcast of the data, and score a single quote
-exactly as they score a whole portfolio.
+A GLM becomes ``exp`` of a linear expression in whole-stage generated code.  A
+tree ensemble, whatever its size, is compiled to leaf masks that score Arrow
+batches of its features.  Neither needs a shuffle, and both score a single
+quote exactly as they score a whole portfolio.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifflow import config
-from tarifflow.sources.model_tables import Booster, Glm, Tree
-
-# Beyond this many nodes an ensemble is scored batch-wise in Arrow instead of
-# as one generated expression.
-MAX_EXPRESSION_NODES = 20_000
-
+from tarifflow.operators.tree_masks import TreeMasks
+from tarifflow.sources.model_tables import Booster, Glm
 
 # Map key standing for a NULL category, so a lookup reads its column once.
 NULL_KEY = "\u0000"
@@ -73,48 +71,30 @@ def tree_inputs(booster: Booster) -> dict[str, Column]:
     return out
 
 
-def tree_expression(tree: Tree, inputs: dict[str, Column]) -> Column:
-    """Leaf value of one tree: NULL goes the default way, else ``x <= t`` left."""
-    def build(n: int) -> Column:
-        node = tree.nodes[n]
-        if node["feature"] is None:
-            return F.lit(float(node["value"]))
-        x = inputs[node["feature"]]
-        go_left = F.coalesce(x <= F.lit(float(node["threshold"])),
-                             F.lit(bool(node["default_left"])))
-        return F.when(go_left, build(node["left"])).otherwise(build(node["right"]))
-    return build(0)
+def feature_struct(booster: Booster) -> Column:
+    """The booster's inputs as one column for a scorer, where NaN stands for a missing value.
 
-
-def booster_raw_score(booster: Booster, n_trees: int | None = None) -> Column:
-    """base_score plus the leaf values of the first ``n_trees`` trees."""
+    A value that is itself NaN exceeds every threshold, as infinity does.
+    """
     inputs = tree_inputs(booster)
-    trees = booster.trees if n_trees is None else booster.trees[:n_trees]
-    return reduce(lambda a, b: a + b, [tree_expression(t, inputs) for t in trees],
-                  F.lit(float(booster.base_score)))
+    return F.struct(*[F.nanvl(inputs[f], F.lit(float("inf"))).alias(f"x{i}") for i, f in enumerate(booster.feature_cols)])
 
 
-def code_columns(booster: Booster) -> dict[str, Column]:
-    """Category code columns ``_code_<feature>`` for the booster's inputs."""
-    return {f"_code_{f}": expr for f, expr in tree_inputs(booster).items()
-            if f in booster.levels or f in config.CATEGORICAL_FEATURES}
+def added_scores(spark: SparkSession, trees: TreeMasks, raw: Column, features: Column) -> Column:
+    """``raw`` plus the leaf values of all trees.  Only these inputs leave the JVM, and one score comes back."""
+    shared = spark.sparkContext.broadcast(trees)
 
+    @F.pandas_udf("double")
+    def add(raw: pd.Series, x: pd.DataFrame) -> pd.Series:
+        return pd.Series(shared.value.add_scores(x.to_numpy(dtype=float, na_value=np.nan), raw.to_numpy()))
 
-def with_booster_score(df: DataFrame, booster: Booster, out: str = "raw_score") -> DataFrame:
-    """Append the raw (log-scale) booster score as column ``out``.
+    return add(raw, features)
 
-    Category codes are computed once per row as columns, so each split on a
-    category compares a column instead of repeating the level lookup.
-    """
-    if booster.n_nodes > MAX_EXPRESSION_NODES:
-        from tarifflow.operators.tree_batches import score_in_batches
-        return score_in_batches(df, booster, out)
-    codes = code_columns(booster)
-    inputs = {f: (F.col(f"_code_{f}") if f"_code_{f}" in codes else F.col(f).cast("double"))
-              for f in booster.feature_cols}
-    score = reduce(lambda a, b: a + b, [tree_expression(t, inputs) for t in booster.trees],
-                   F.lit(float(booster.base_score)))
-    return df.withColumns(codes).withColumn(out, score).drop(*codes)
+
+def with_booster_score(df: DataFrame, booster: Booster, out: str = "raw_score") -> DataFrame:
+    """Append the raw (log-scale) booster score as column ``out``."""
+    score = added_scores(df.sparkSession, TreeMasks(booster), F.lit(float(booster.base_score)), feature_struct(booster))
+    return df.withColumn(out, score)
 
 
 def predict_glm_frequency(mart: DataFrame, glm: Glm) -> DataFrame:

@@ -127,10 +127,10 @@ def early_stopping(spark: SparkSession, data_dir: str, patience: int = 30) -> Da
     fhold = (rel.split_freq().filter(F.col("is_holdout") == 1)
              .withColumn("claim_rate", F.col("claim_nb") / F.col("exposure")))
     shold = rel.split_sev().filter(F.col("is_holdout") == 1)
-    f_losses = evaluation.round_losses(fhold, bundle.booster(config.FREQ_GBM), "claim_rate", "poisson")
-    s_losses = evaluation.round_losses(shold, bundle.booster(config.SEV_GBM), "avg_claim_amount", "gamma")
-    return evaluation.early_stopping_table(spark, config.FREQ_GBM, list(f_losses), patience).unionByName(
-        evaluation.early_stopping_table(spark, config.SEV_GBM, list(s_losses), patience))
+    f_losses = evaluation.round_losses(fhold, bundle.booster(config.FREQ_GBM), "claim_rate", "poisson", patience)
+    s_losses = evaluation.round_losses(shold, bundle.booster(config.SEV_GBM), "avg_claim_amount", "gamma", patience)
+    return evaluation.early_stopping_table(spark, config.FREQ_GBM, f_losses, patience).unionByName(
+        evaluation.early_stopping_table(spark, config.SEV_GBM, s_losses, patience))
 
 
 def priced(df: DataFrame, bundle: Bundle, combination: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarifflow import config
-from tarifflow.operators import attribution, boosting, glm, scoring, tree_batches
+from tarifflow.operators import attribution, boosting, evaluation, glm, scoring
 from tarifflow.plans import modelling
 from tarifflow.plans.relations import Relations
 from tarifflow.sources.model_tables import Booster, Tree, load_bundle
@@ -43,15 +43,56 @@ def test_tree_expressions_match_python_walk(spark, sf001):
         assert scored[r["policy_id"]] == pytest.approx(want, abs=1e-12)
 
 
-def test_arrow_scoring_matches_expressions(spark, sf001):
-    booster = load_bundle(spark, sf001).booster("sev_gbm")
-    mart = Relations.load(spark, sf001).mart_freq
-    a = {r[0]: r[1] for r in scoring.with_booster_score(mart, booster, "s")
-         .select("policy_id", "s").collect()}
-    b = {r[0]: r[1] for r in tree_batches.score_in_batches(mart, booster, "s")
-         .select("policy_id", "s").collect()}
-    assert a.keys() == b.keys()
-    assert all(a[k] == pytest.approx(b[k], abs=1e-12) for k in a)
+def random_booster(rng, leaf_counts, features=("veh_power", "density", "area")) -> Booster:
+    """Trees with the given numbers of leaves, split at random."""
+    trees = []
+    for leaves in leaf_counts:
+        nodes, open_nodes = {}, [0]
+        while len(open_nodes) < leaves:
+            n = open_nodes.pop(rng.integers(len(open_nodes)))
+            left = len(nodes) + len(open_nodes) + 1
+            nodes[n] = {"feature": features[rng.integers(len(features))], "threshold": float(rng.integers(-1, 12)), "left": left,
+                        "right": left + 1, "default_left": bool(rng.integers(2)), "value": None, "cover": 1}
+            open_nodes += [left, left + 1]
+        for n in open_nodes:
+            nodes[n] = {"feature": None, "threshold": None, "left": None, "right": None, "default_left": None,
+                        "value": float(rng.normal()), "cover": 1}
+        trees.append(Tree(nodes))
+    return Booster("made_up", 0.25, list(features), {"area": {"A": 0, "B": 1, "C": 2}}, trees)
+
+
+def test_trees_of_any_size_score_like_a_walk(spark):
+    """Null, NaN, infinite and unseen values in made-up policies."""
+    rng = np.random.default_rng(6)
+    densities = [None, float("nan"), float("inf"), -float("inf"), 0.0, 3.0, 3.5, 11.0, 12.0]
+    rows = [(i, None if i % 7 == 0 else int(rng.integers(-2, 13)), densities[rng.integers(9)], [None, "A", "B", "C", "Z"][rng.integers(5)])
+            for i in range(700)]
+    df = spark.createDataFrame(rows, "policy_id long, veh_power int, density double, area string")
+    for sizes in ([], [1], [2, 64, 65], [200, 3, 1, 129], rng.integers(1, 16, 300).tolist()):
+        booster = random_booster(rng, sizes)
+        scored = {r["policy_id"]: r["raw_score"] for r in scoring.with_booster_score(df, booster).collect()}
+        for i, power, density, area in rows:
+            code = None if area is None else {"A": 0, "B": 1, "C": 2}.get(area, -1)
+            want = 0.25
+            for tree in booster.trees:
+                want += _walk(tree, {"veh_power": power, "density": density, "area": code})
+            assert scored[i] == want
+
+
+def test_rounds_after_the_stop_are_not_evaluated(spark, monkeypatch):
+    """Made-up boosters: a tree that helps, a tie, and trees that harm."""
+    df = spark.createDataFrame([(5, 2.0)] * 10, "veh_power int, cost double")
+    leaf = lambda v: Tree({0: {"feature": None, "value": v}})
+    booster = Booster("m", 0.0, ["veh_power"], {}, [leaf(v) for v in [0.5, 0.0, -0.1, -0.1, -0.1, -0.1, 9.0, 9.0, 9.0]])
+    asked = []
+    whole = evaluation.TreeMasks
+    monkeypatch.setattr(evaluation, "TreeMasks", lambda b, first, end: asked.append(first) or whole(b, first, end))
+    losses = evaluation.round_losses(df, booster, "cost", "gamma", patience=3)
+    raw = np.cumsum([0.5, 0.0, -0.1, -0.1, -0.1, -0.1])
+    assert losses == pytest.approx((2 * np.exp(-raw) + raw).tolist()) and asked == [0, 3]
+    table = evaluation.early_stopping_table(spark, "m", losses, patience=3).collect()
+    assert [(r["round"], r["is_best"]) for r in table] == [(1, True), (2, False), (3, False), (4, False)]
+    assert evaluation.round_losses(df.limit(0), booster, "cost", "gamma") == []
 
 
 def _brute_shap(tree: Tree, features: list, x: dict) -> dict:
