@@ -20,20 +20,23 @@ MAX_COLLECT = 50_000
 SPLITS = 64
 
 
-def _value_counts(df: DataFrame, column: str) -> DataFrame:
-    v = F.col(column).cast("double")
-    return (df.select(v.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-            .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
+def _value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """How often each value v stands in column number c."""
+    values = F.array(*[F.struct(F.lit(i).alias("c"), F.col(name).cast("double").alias("v")) for i, name in enumerate(columns)])
+    return (df.select(F.inline(values)).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+            .groupBy("c", "v").agg(F.count(F.lit(1)).alias("n")))
 
 
 def _ranges(counts: DataFrame, inside: Column, accuracy: int) -> list:
-    """Consecutive value ranges (lo, hi, rows, distinct), cut finely where ``inside`` holds."""
+    """Consecutive value ranges (lo, hi, rows, distinct) of each column, cut finely where ``inside`` holds."""
     at = [i / SPLITS for i in range(1, SPLITS)]
-    splits = counts.filter(inside).agg(F.percentile_approx("v", at, accuracy).alias("s")).first()["s"]
-    place = F.size(F.filter(F.lit(sorted(set(splits))), lambda s: s < F.col("v")))
-    return (counts.groupBy(place.alias("place"))
+    found = counts.filter(inside).groupBy("c").agg(F.percentile_approx("v", at, accuracy).alias("s")).collect()
+    splits = {r["c"]: sorted(set(r["s"])) for r in found}
+    borders = F.get(F.lit([splits.get(c, [0.0]) for c in range(max(splits) + 1)]), F.col("c"))
+    place = F.coalesce(F.size(F.filter(borders, lambda s: s < F.col("v"))), F.lit(0))
+    return (counts.groupBy("c", place.alias("place"))
             .agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("rows"), F.count("*").alias("distinct"))
-            .orderBy("place").collect())
+            .orderBy("c", "place").collect())
 
 
 def exact_quantiles(df: DataFrame, column: str, qs: list[float], accuracy: int = 10_000,
@@ -42,30 +45,43 @@ def exact_quantiles(df: DataFrame, column: str, qs: list[float], accuracy: int =
 
     NULL and NaN are ignored.  Returns None for every q on empty input.
     """
-    counts = _value_counts(df, column).persist()
+    return exact_quantiles_of(df, [column], qs, accuracy, max_collect)[column]
+
+
+def exact_quantiles_of(df: DataFrame, columns: list[str], qs: list[float], accuracy: int = 10_000,
+                       max_collect: int = MAX_COLLECT) -> dict[str, list[float | None]]:
+    """The quantiles of several columns, found in one search over all of them."""
+    counts = _value_counts(df, columns).persist()
     try:
-        total, left = counts.agg(F.sum("n"), F.count("*")).first()
-        if not total:
-            return [None] * len(qs)
-        ranks = sorted({end(q * (total - 1)) for q in qs for end in (math.floor, math.ceil)})
-        inside, below = F.lit(True), [(-math.inf, 0)]
+        sizes = {r["c"]: r for r in counts.groupBy("c").agg(F.sum("n").alias("rows"), F.count("*").alias("distinct")).collect()}
+        ends = {c: sorted({end(q * (r["rows"] - 1)) for q in qs for end in (math.floor, math.ceil)}) for c, r in sizes.items()}
+        left = sum(r["distinct"] for r in sizes.values())
+        inside, below = F.lit(True), {(c, -math.inf): 0 for c in sizes}
         while left > max_collect:
-            held, before = [], 0
+            held, before = [], dict.fromkeys(sizes, 0)
             for r in _ranges(counts, inside, accuracy):
-                if any(before <= k < before + r["rows"] for k in ranks):
-                    held.append((r, before))
-                before += r["rows"]
-            inside = reduce(lambda a, b: a | b, [F.col("v").between(r["lo"], r["hi"]) for r, _ in held])
-            below, narrowed = [(r["lo"], b) for r, b in held], sum(r["distinct"] for r, _ in held)
+                if any(before[r["c"]] <= k < before[r["c"]] + r["rows"] for k in ends[r["c"]]):
+                    held.append((r, before[r["c"]]))
+                before[r["c"]] += r["rows"]
+            inside = reduce(lambda a, b: a | b, [(F.col("c") == r["c"]) & F.col("v").between(r["lo"], r["hi"]) for r, _ in held])
+            below, narrowed = {(r["c"], r["lo"]): b for r, b in held}, sum(r["distinct"] for r, _ in held)
             if narrowed >= left:
-                raise ValueError(f"{len(qs)} quantiles need more than {max_collect} values at once")
+                raise ValueError(f"{len(qs)} quantiles of {len(columns)} columns need more than {max_collect} values at once")
             left = narrowed
-        found, starts, seen = {}, dict(below), 0
-        for v, n in counts.filter(inside).orderBy("v").collect():
-            seen = starts.get(v, seen)
-            found.update({k: v for k in ranks if seen <= k < seen + n})
+        found, seen, column = {}, 0, None
+        for c, v, n in counts.filter(inside).orderBy("c", "v").collect():
+            seen = below.get((c, v), seen if c == column else 0)
+            column = c
+            found.update({(c, k): v for k in ends[c] if seen <= k < seen + n})
             seen += n
     finally:
         counts.unpersist()
-    low = [math.floor(q * (total - 1)) for q in qs]
-    return [found[k] + (q * (total - 1) - k) * (found[math.ceil(q * (total - 1))] - found[k]) for q, k in zip(qs, low)]
+
+    def quantile(c: int, q: float) -> float | None:
+        if c not in sizes:
+            return None
+        at = q * (sizes[c]["rows"] - 1)
+        low, high = found[c, math.floor(at)], found[c, math.ceil(at)]
+        return low + (at - math.floor(at)) * (high - low)
+
+    return {name: [quantile(c, q) for q in qs] for c, name in enumerate(columns)}

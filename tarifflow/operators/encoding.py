@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarifflow import config
@@ -110,6 +110,27 @@ def constant_columns(df: DataFrame, x: str = "x") -> list[bool]:
     return [i == 0 or stats[f"lo{i}"] != stats[f"hi{i}"] for i in range(width)]
 
 
+def level_table(df: DataFrame, features=config.CATEGORICAL_FEATURES) -> DataFrame:
+    """feature, level and code of every distinct non-NULL level, coded 0..k-1 by code point."""
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("level")) for f in features])
+    levels = df.select(F.inline(pairs)).filter(F.col("level").isNotNull()).distinct()
+    rank = F.row_number().over(Window.partitionBy("feature").orderBy("level"))
+    return levels.select("feature", "level", (rank - 1).cast("int").alias("code"))
+
+
+def with_level_codes(df: DataFrame, levels: DataFrame, features=config.CATEGORICAL_FEATURES) -> DataFrame:
+    """Append ``<feature>_code`` per category by joining a level table, however many levels it has.
+
+    An unseen level gets -1; NULL stays NULL.  A stored ``levels`` table has a known size, so
+    Spark broadcasts it only when it is small.
+    """
+    for f in features:
+        codes = levels.filter(F.col("feature") == f).select(F.col("level").alias("_level"), F.col("code").alias("_code"))
+        df = (df.join(codes, F.col(f) == F.col("_level"), "left")
+              .withColumn(f"{f}_code", F.when(F.col(f).isNotNull(), F.coalesce("_code", F.lit(-1)))).drop("_level", "_code"))
+    return df
+
+
 def ordinal_codes(df: DataFrame, levels: dict[str, list[str]]) -> dict[str, Column]:
     """Codes 0..k-1 by code point; -1 for unseen levels; NULL stays NULL."""
     return {f"{f}_code": level_code(F.col(f), {l: i for i, l in enumerate(lv)}).cast("int")

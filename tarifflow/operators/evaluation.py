@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifflow.functions import metrics
@@ -15,31 +15,37 @@ from tarifflow.operators.tree_masks import TreeMasks
 from tarifflow.sources.model_tables import Booster
 
 
-def _metric_rows(stats: DataFrame, target: str, names: list[tuple[str, str, str]]) -> DataFrame:
-    out = F.array(*[F.struct(F.lit(target).alias("target"), F.lit(m).alias("model"),
-                             F.lit(k).alias("metric"), F.col(c).alias("value"))
-                    for m, k, c in names])
-    return stats.select(F.inline(out))
+def _sums(holdout: DataFrame, target: str, y: Column, squares, deviance) -> DataFrame:
+    both = F.col("mu_GLM").isNotNull() & F.col("mu_LGBM").isNotNull()
+    models = ["GLM", "LGBM"]
+    stats = holdout.filter(both).agg(F.count(F.lit(1)).alias("n"), *[
+        F.sum(measure(y, f"mu_{m}")).alias(f"{name}_{m}") for m in models for name, measure in (("squares", squares), ("deviance", deviance))])
+    return stats.select(F.inline(F.array(*[
+        F.struct(F.lit(target).alias("target"), F.lit(m).alias("model"), F.col("n"), F.col(f"squares_{m}").alias("squares"),
+                 F.col(f"deviance_{m}").alias("deviance")) for m in models])))
 
 
-def compare_frequency(holdout: DataFrame) -> DataFrame:
-    """``holdout`` has claim_nb, mu_GLM and mu_LGBM (expected claims)."""
-    rows = holdout.filter(F.col("mu_GLM").isNotNull() & F.col("mu_LGBM").isNotNull())
-    y = F.col("claim_nb").cast("double")
-    stats = rows.agg(metrics.rmse(y, "mu_GLM").alias("a"), metrics.poisson_deviance(y, "mu_GLM").alias("b"),
-                     metrics.rmse(y, "mu_LGBM").alias("c"), metrics.poisson_deviance(y, "mu_LGBM").alias("d"))
-    return _metric_rows(stats, "frequency", [("GLM", "rmse", "a"), ("GLM", "deviance", "b"),
-                                             ("LGBM", "rmse", "c"), ("LGBM", "deviance", "d")])
+def frequency_sums(holdout: DataFrame) -> DataFrame:
+    """Sums per model that say all about its fit; those of several batches can be added.
+
+    ``holdout`` has claim_nb, mu_GLM and mu_LGBM (expected claims).
+    """
+    return _sums(holdout, "frequency", F.col("claim_nb").cast("double"), metrics.squared_error, metrics.poisson_unit_deviance)
+
+
+def severity_sums(holdout: DataFrame) -> DataFrame:
+    """As ``frequency_sums``, of avg_claim_amount, mu_GLM and mu_LGBM (expected costs)."""
+    return _sums(holdout, "severity", F.col("avg_claim_amount"), metrics.squared_log_error, metrics.gamma_unit_deviance)
 
 
-def compare_severity(holdout: DataFrame) -> DataFrame:
-    """``holdout`` has avg_claim_amount, mu_GLM and mu_LGBM (expected costs)."""
-    rows = holdout.filter(F.col("mu_GLM").isNotNull() & F.col("mu_LGBM").isNotNull())
-    y = F.col("avg_claim_amount")
-    stats = rows.agg(metrics.log_rmse(y, "mu_GLM").alias("a"), metrics.gamma_deviance(y, "mu_GLM").alias("b"),
-                     metrics.log_rmse(y, "mu_LGBM").alias("c"), metrics.gamma_deviance(y, "mu_LGBM").alias("d"))
-    return _metric_rows(stats, "severity", [("GLM", "log_rmse", "a"), ("GLM", "deviance", "b"),
-                                            ("LGBM", "log_rmse", "c"), ("LGBM", "deviance", "d")])
+def comparison_from(sums: DataFrame) -> DataFrame:
+    """RMSE (of logarithms for severity) and deviance per target and model over everything summed."""
+    error = F.when(F.col("target") == "frequency", "rmse").otherwise("log_rmse")
+    total = sums.groupBy("target", "model").agg(
+        F.sqrt(F.try_divide(F.sum("squares"), F.sum("n"))).alias("error"), F.sum("deviance").alias("deviance"))
+    return total.select("target", "model", F.inline(F.array(
+        F.struct(error.alias("metric"), F.col("error").alias("value")),
+        F.struct(F.lit("deviance").alias("metric"), F.col("deviance").alias("value")))))
 
 
 def _losses_after(rows: DataFrame, inputs: list[str], trees: TreeMasks, n_trees: int, family: str) -> list[float]:

@@ -10,6 +10,8 @@ from tarifflow import config
 from tarifflow.operators import encoding, glm, marts
 from tarifflow.operators.scoring import glm_linear_predictor
 from tarifflow.plans.relations import Relations
+from tarifflow.session import store_dir
+from tarifflow.sources.store import read_table, write_table
 
 
 def frequency_training(rel: Relations) -> DataFrame:
@@ -36,13 +38,13 @@ def align_design(spark: SparkSession, data_dir: str) -> DataFrame:
     return hold.select("policy_id", design.vector().alias("x"))
 
 
-def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    rel = Relations.load(spark, data_dir)
-    freq = rel.split_freq()
-    levels = encoding.training_levels(freq.filter(F.col("is_holdout") == 0))
-    codes = encoding.ordinal_codes(freq, levels)
-    return freq.select("policy_id", *[codes[f"{f}_code"].alias(f"{f}_code")
-                                      for f in config.CATEGORICAL_FEATURES])
+def ordinal_encode(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every policy's category codes; the levels learnt on training rows are stored as a table."""
+    root = store or store_dir(spark, data_dir)
+    freq = Relations.load(spark, data_dir).split_freq()
+    write_table(encoding.level_table(freq.filter(F.col("is_holdout") == 0)), root, "ordinal_levels")
+    coded = encoding.with_level_codes(freq, read_table(spark, root, "ordinal_levels"))
+    return coded.select("policy_id", *[f"{f}_code" for f in config.CATEGORICAL_FEATURES])
 
 
 def fit_frequency_glm(rel: Relations) -> glm.FittedGlm:

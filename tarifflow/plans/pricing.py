@@ -118,7 +118,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     shold = rel.split_sev().filter(F.col("is_holdout") == 1)
     s = _predict_all(shold, bundle).select(
         "avg_claim_amount", F.col("s_GLM").alias("mu_GLM"), F.col("s_LGBM").alias("mu_LGBM"))
-    return evaluation.compare_frequency(f).unionByName(evaluation.compare_severity(s))
+    return evaluation.comparison_from(evaluation.frequency_sums(f).unionByName(evaluation.severity_sums(s)))
 
 
 def early_stopping(spark: SparkSession, data_dir: str, patience: int = 30) -> DataFrame:
