@@ -41,8 +41,10 @@ CHUNK = 1_000_000
 # Most frequent phrases and words with numbers, the side of a tile, and the pairs that make it dense.
 NUMBERED, SIDE, DENSE = 8_192, 1_024, 50_000
 # Pairs that a task gathers before it counts them, and distinct words that it keeps.
-PAIRS, WORDS = 1_000_000, 250_000
+PAIRS, WORDS = 500_000, 150_000
 RARE_BITS = 1 << 26
+# Tasks that mark frequent phrases, each in a map of its own that goes to the driver.
+MARKING_TASKS = 16
 
 _LOWER = bytes(range(256)).lower()
 _KIND = np.array([1 if b in BLANKS else 2 if b in SEPARATORS else 0 for b in range(256)], dtype=np.uint8)
@@ -175,8 +177,10 @@ def _bit_map(phrases: DataFrame) -> np.ndarray:
             bits[batch.column("key").to_numpy().view(np.uint64) % np.uint64(RARE_BITS)] = True
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()])], names=["bits"])
 
-    maps = phrases.select("key").mapInArrow(mark, "bits binary").rdd.map(lambda row: np.frombuffer(row["bits"], dtype=np.uint8))
-    return maps.treeReduce(np.bitwise_or)
+    bits = np.zeros(RARE_BITS // 8, dtype=np.uint8)
+    for row in phrases.select("key").coalesce(MARKING_TASKS).mapInArrow(mark, "bits binary").toLocalIterator():
+        bits |= np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits
 
 
 def count_longer(texts: DataFrame, length: int, phrases: DataFrame, words: DataFrame) -> DataFrame:
