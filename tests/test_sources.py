@@ -5,6 +5,7 @@ import math
 from tarifflow.plans import preparation
 from tarifflow.session import store_dir
 from tarifflow.sources import raw
+from tarifflow.sources.store import read_table
 
 
 def test_each_data_folder_has_its_own_store(spark):
@@ -21,7 +22,7 @@ def test_stored_policies_keep_nan_and_null(spark, tmp_path):
     _policies(tmp_path, spark, [(1, 0, math.nan, 5, 1, 40, 50, "B1", "Diesel", "A", 10.0, "R24"),
                                 (2, 0, None, 5, 1, 40, 50, "B1", "Diesel", "A", 10.0, "R24")])
     preparation.write_policies_table(spark, str(tmp_path), str(tmp_path / "store"))
-    stored = {r["IDpol"]: r["Exposure"] for r in spark.read.parquet(str(tmp_path / "store/policies")).collect()}
+    stored = {r["IDpol"]: r["Exposure"] for r in read_table(spark, str(tmp_path / "store"), "policies").collect()}
     assert math.isnan(stored[1]) and stored[2] is None
 
 
