@@ -64,6 +64,12 @@ QUOTE_FIELDS = [
     "bonus_malus", "area", "density", "region", "exposure",
 ]
 
+# A common policy, with which quotes are compared field by field.
+REFERENCE_PROFILE = {
+    "veh_power": 7, "veh_age": 3, "veh_brand": "B12", "veh_gas": "REGULAR", "driv_age": 45,
+    "bonus_malus": 55, "area": "D", "density": 1500.0, "region": "R11",
+}
+
 # Deployed model names in the model tables.
 FREQ_GLM, FREQ_GBM, SEV_GLM, SEV_GBM = "freq_glm", "freq_gbm", "sev_glm", "sev_gbm"
 MODEL_TABLES = ["models", "glm_terms", "tree_levels", "tree_nodes"]

@@ -74,6 +74,17 @@ class Design:
             parts.append(F.transform(F.sequence(F.lit(1), F.lit(len(lv))), _one_hot(idx)))
         return F.concat(*parts)
 
+    def places(self) -> dict[str, Column]:
+        """Per category, the position in ``terms`` of the only indicator that is 1; -1 if none is.
+
+        With the numerics these few values say all of a design row, however many levels there are.
+        """
+        at = {f: {} for f in self.levels}
+        for i, (_, f, lv) in enumerate(self.terms()):
+            if lv is not None:
+                at[f][lv] = i
+        return {f: level_value(F.col(f), levels, -1).cast("int") for f, levels in at.items()}
+
     def subset(self, keep: list[bool]) -> "KeptDesign":
         return KeptDesign(self, keep)
 
