@@ -11,9 +11,11 @@ The benchmark is held in every task.  It is a stated test set, not corpus
 data; ``max_characters`` checks its size, and a larger one is searched in
 several passes of that size.
 
-Defined results: null or empty texts and items match nothing; items shorter
-than ``min_characters`` after normalising are skipped, as they'd hit by
-chance; repeated documents give repeated rows, equal items one row each; empty
+Items shorter than ``min_characters`` after normalising would match by chance if
+edited or inside words; they count only where they stand unchanged between word
+boundaries.
+
+Defined results: null or empty texts and items match nothing; repeated documents give repeated rows, equal items one row each; empty
 tables give an empty result; other columns are ignored.
 """
 
@@ -38,7 +40,7 @@ class Leaks:
     max_characters: int = 4_000_000
 
     def budget(self, item: str) -> int:
-        return int(len(item) * self.edit_share)
+        return int(len(item) * self.edit_share) if len(item) >= self.min_characters else 0
 
 
 def normalised(text: str | None) -> str:
@@ -84,12 +86,20 @@ def _pieces(items: list[tuple[int, str]], how: Leaks) -> ahocorasick.Automaton:
     return automaton
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across either end of ``text[start:end]``."""
+    joined = lambda at: 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+    return not joined(start) and not joined(end)
+
+
 def matches(text: str, items: list[tuple[int, str]], automaton: ahocorasick.Automaton, how: Leaks) -> Iterator[tuple[int, int, int]]:
     """(item_id, distance, end) of each item's best match in a normalised text."""
     begins: dict[int, set[int]] = {}
     for last, places in automaton.iter(text):
         for n, offset in places:
-            begins.setdefault(n, set()).add(last + 1 - offset)
+            start, item = last + 1 - offset, items[n][1]
+            if len(item) >= how.min_characters or stands_alone(text, start, last + 1):
+                begins.setdefault(n, set()).add(start)
     for n, starts in begins.items():
         item_id, item = items[n]
         budget, best, done = how.budget(item), None, -1
@@ -114,7 +124,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, how: Leaks = Leaks())
     room = how.max_characters
     for row in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct().toLocalIterator():
         item = normalised(row["text"])
-        if len(item) < how.min_characters:
+        if not item:
             continue
         if len(item) > room and groups[-1]:
             groups.append([])

@@ -32,7 +32,9 @@ PATTERNS = [
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}"), 0, 24),
 ]
-OPAQUE = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{20,}", re.ASCII)
+# Opaque tokens hold a letter and a digit.
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}")
+LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 KINDS = [k for k, *_ in PATTERNS] + ["opaque"]
 SPAN = "struct<start:long,rank:int,end:long,value:string>"
 
@@ -51,8 +53,8 @@ def candidates(text: str | None) -> list[tuple[int, int, int, str]]:
         found += [(m.start(), rank, m.end(), m.group(group)) for m in pattern.finditer(text or "")
                   if len(m.group(group)) >= least]
     known = sorted((a, b) for a, _, b, _ in found)
-    for m in OPAQUE.finditer(text or ""):
-        if not any(a < m.end() and m.start() < b for a, b in known):
+    for m in TOKEN.finditer(text or ""):
+        if LETTER.search(m.group()) and DIGIT.search(m.group()) and not any(a < m.end() and m.start() < b for a, b in known):
             found.append((m.start(), len(PATTERNS), m.end(), m.group()))
     return [(a, r, b, hashlib.sha256(v.encode()).hexdigest()[:32]) for a, r, b, v in sorted(found)]
 
@@ -112,5 +114,7 @@ def redact(documents: DataFrame, secrets: DataFrame) -> DataFrame:
         return pd.Series(out, dtype=object)
 
     kept = documents.join(live, "doc_id", "left_anti")
-    found = documents.join(live, "doc_id")
-    return kept.unionByName(found.withColumn("text", cut("text", "live")).select(*documents.columns))
+    # As one column, a document can't clash with the secrets by name.
+    found = documents.select("doc_id", F.struct("*").alias("document")).join(live, "doc_id")
+    return kept.unionByName(found.select(F.col("document").withField("text", cut("document.text", "live")).alias("document"))
+                            .select("document.*").select(*documents.columns))

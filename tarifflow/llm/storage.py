@@ -1,16 +1,39 @@
 """Intermediate tables that several steps read: written once to the shared
 checkpoint folder, so that a lost executor costs no recomputation of them.
-The files live as long as that folder does."""
+The files live as long as that folder does, or to the end of a ``scratch_tables`` block."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarifflow.session import checkpoint_dir
 
 
+# Paths stored since each open block of scratch tables began.
+_open_blocks: list[list[str]] = []
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a table that this process wrote to a ``new_path``."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Tables stored inside the block are removed at its end, so nothing that reads them may outlive it."""
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for path in _open_blocks.pop():
+            remove(spark, path)
+
+
 def new_path(spark: SparkSession) -> str:
     """A path under the shared checkpoint folder that nothing else uses."""
     return f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
@@ -19,5 +42,7 @@ def new_path(spark: SparkSession) -> str:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and reread."""
     path = new_path(df.sparkSession)
+    if _open_blocks:
+        _open_blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

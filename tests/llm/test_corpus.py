@@ -209,3 +209,36 @@ def test_licences_by_canonical_form(spark):
     found = {(r["doc_id"], r["licence"], r["scope"]) for r in
              licence_digests.find_licences(docs, licence_digests.known_licences(spark)).collect()}
     assert found == {(0, "MIT", "line"), (1, "MIT", "document")}
+
+
+def test_usual_licence_files_are_found(spark):
+    wording = {name: text for name, text in licence_digests.NOTICES if len(text) > 200}
+    head = {"MIT": "The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n", "ISC": "ISC License\n\nCopyright 2020, Someone\n\n",
+            "BSD-2-Clause": "BSD 2-Clause License\n\n", "BSD-3-Clause": "Copyright (c) 2020, Someone\nAll rights reserved.\n\n"}
+    texts = [head[name] + text.replace("1. ", "* ") for name, text in wording.items()]
+    names = list(wording)
+    # Systems that keep the long licences have them in this folder.
+    for name, file in [("Apache-2.0", "Apache-2.0"), ("GPL-2.0", "GPL-2"), ("GPL-3.0", "GPL-3"), ("MPL-2.0", "MPL-2.0")]:
+        path = f"/usr/share/common-licenses/{file}"
+        if os.path.exists(path):
+            names.append(name)
+            texts.append(open(path, encoding="utf-8").read())
+    found = licence_digests.find_licences(documents(spark, texts), licence_digests.known_licences(spark)).filter("scope = 'document'")
+    assert {r["doc_id"]: r["licence"] for r in found.collect()} == dict(enumerate(names))
+
+
+def test_short_benchmark_items_count_between_word_boundaries(spark):
+    docs = documents(spark, ["Is 7 Prime?", "this 7 primed", "so: is 7  prime", "is 8 prime", "é" * 50])
+    bench = spark.createDataFrame([(1, "is 7 prime"), (2, ""), (3, "é")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["distance"]) for r in benchmark_leaks.find_leaks(docs, bench).collect()}
+    assert found == {(0, 1, 0), (2, 1, 0)}
+
+
+def test_tokens_with_a_late_digit_are_secrets(spark):
+    token = "abcdefghij" * 6 + "7"  # made up
+    docs = documents(spark, [f"see {token} there", "z" * 80, "1-2-3-4-5-6-7-8-9-10-11-12"]).withColumn("live", F.lit(True))
+    found = secret_ownership.find_secrets(docs)
+    assert {r["doc_id"]: [s["kind"] for s in r["secrets"]] for r in found.collect()} == {0: ["opaque"], 1: [], 2: []}
+    redacted = secret_ownership.redact(docs, found)
+    assert redacted.columns == docs.columns
+    assert {r["doc_id"]: r["text"] for r in redacted.collect()}[0] == "see [opaque removed] there"
