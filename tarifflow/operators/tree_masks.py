@@ -31,14 +31,17 @@ class _Compiled:
 
 
 def _leaf_spans(tree: Tree) -> tuple[list[float], list[tuple[dict, int, int]]]:
-    """The leaf values from left to right, and each split with the leaves [from, to) on its left."""
+    """The leaf values from left to right, and each split with the leaves [from, to) on its left.
+
+    A leaf without a value, or a branch that leads to no node, is a leaf of NaN: rows that end there have no score.
+    """
     values, splits, left_from = [], [], {}
     todo = [(0, False)]
     while todo:
         n, left_done = todo.pop()
-        node = tree.nodes[n]
-        if node["feature"] is None:
-            values.append(float(node["value"]))
+        node = tree.nodes.get(n)
+        if node is None or node["feature"] is None:
+            values.append(float("nan") if node is None or node["value"] is None else float(node["value"]))
         elif left_done:
             splits.append((node, left_from[n], len(values)))
             todo.append((node["right"], False))
@@ -65,7 +68,9 @@ class TreeMasks:
         found = {f: [] for f in booster.feature_cols}
         for (_, splits), start, n in zip(trees, starts, words):
             for node, low, high in splits:
-                found[node["feature"]].append((float(node["threshold"]), not node["default_left"], start, _without(low, high, n)))
+                # No value is at most a missing threshold.
+                threshold = float("-inf") if node["threshold"] is None else float(node["threshold"])
+                found[node["feature"]].append((threshold, not node["default_left"], start, _without(low, high, n)))
         thresholds, masks = [], []
         for f in booster.feature_cols:
             borders = np.array(sorted({t for t, *_ in found[f]}))

@@ -43,6 +43,17 @@ def test_tree_expressions_match_python_walk(spark, sf001):
         assert scored[r["policy_id"]] == pytest.approx(want, abs=1e-12)
 
 
+def test_damaged_branches_give_no_score(spark):
+    split = {"feature": "veh_power", "threshold": 5.0, "left": 1, "right": 2, "default_left": True, "value": None, "cover": 3}
+    leaf = {**dict.fromkeys(split), "value": 0.5}
+    df = spark.createDataFrame([(4,), (6,), (None,)], "veh_power int")
+    for nodes, want in [({0: split, 1: leaf}, {4: 1.5, 6: None, None: 1.5}),
+                        ({0: {**split, "left": None}, 2: leaf}, {4: None, 6: 1.5, None: None}),
+                        ({0: {**split, "threshold": None}, 1: {**leaf, "value": None}, 2: leaf}, {4: 1.5, 6: 1.5, None: None})]:
+        booster = Booster("b", 1.0, ["veh_power"], {}, [Tree(nodes)])
+        assert {r["veh_power"]: r["raw_score"] for r in scoring.with_booster_score(df, booster).collect()} == want
+
+
 def random_booster(rng, leaf_counts, features=("veh_power", "density", "area")) -> Booster:
     """Trees with the given numbers of leaves, split at random."""
     trees = []
