@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarifflow.llm.components import smallest_reachable
-from tarifflow.llm.storage import stored
+from tarifflow.llm.storage import one_row_per_id, settled, stored
 from tarifflow.llm.text_hashes import SpanHasher, mix
 
 # Partitions for each shingle in which linked sets can differ.
@@ -97,7 +97,7 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
 
 
 def shingle_summaries(documents: DataFrame, how: Similarity) -> DataFrame:
-    """doc_id, n_shingles, two set hashes and the signatures of every text."""
+    """doc_id, n_shingles and two hashes of the shingle set of every text."""
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -105,11 +105,24 @@ def shingle_summaries(documents: DataFrame, how: Similarity) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = shingles(text, how.words)
                 one, two = (int(x.view(np.int64)) for x in (found.sum(dtype=np.uint64), mix(found).sum(dtype=np.uint64)))
-                rows.append((doc_id, len(found), one, two, signatures(found, how.percent) if len(found) else []))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "signatures"])
+                rows.append((doc_id, len(found), one, two))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b"])
 
     return documents.select("doc_id", "text").mapInPandas(
-        summarise, "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>")
+        summarise, "doc_id long, n_shingles long, set_a long, set_b long")
+
+
+def text_signatures(texts: DataFrame, how: Similarity) -> DataFrame:
+    """(id, signature) of every text with words."""
+
+    def list_signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingles(text, how.words) for text in batch["text"]]
+            held = [signatures(found, how.percent) if len(found) else np.zeros(0, dtype=np.int64) for found in sets]
+            yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), [len(h) for h in held]),
+                                "signature": np.concatenate(held) if held else np.zeros(0, dtype=np.int64)})
+
+    return texts.select("id", "text").mapInPandas(list_signatures, "id long, signature long")
 
 
 def _centred(near: DataFrame, how: Similarity) -> DataFrame:
@@ -174,24 +187,29 @@ def _links(near: DataFrame, how: Similarity) -> DataFrame:
 
 def similarity_components(documents: DataFrame, how: Similarity = Similarity()) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
+    spark = documents.sparkSession
     summaries = stored(shingle_summaries(documents, how))
     sets = ["set_a", "set_b", "n_shingles"]
     whole = stored(summaries.filter("n_shingles > 0").groupBy(*sets)
-                   .agg(F.min("doc_id").alias("first"), F.min_by("signatures", "doc_id").alias("signatures")))
+                   .agg(F.min("doc_id").alias("first")))
+    texts = one_row_per_id(documents.select("doc_id", "text")).withColumnRenamed("doc_id", "id")
+    # Signatures are made from the texts again: storing and moving them would take more room than the texts.
+    apart = text_signatures(texts.join(whole.select(F.col("first").alias("id")), "id", "left_semi"), how)
     bucket = Window.partitionBy("signature").orderBy("id")
-    met = (whole.select(F.col("first").alias("id"), F.explode("signatures").alias("signature"))
-           .select("id", F.first("id").over(bucket).alias("leader")).filter("id <> leader"))
-    families = stored(smallest_reachable(met.toDF("a", "b")).toDF("id", "family"))
+    met = apart.select("id", F.first("id").over(bucket).alias("leader")).filter("id <> leader")
+    families = settled(spark, lambda: smallest_reachable(met.toDF("a", "b")).toDF("id", "family"))
 
     def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "family": batch["family"],
                                 "shingles": [shingles(t, how.words).view(np.int64) for t in batch["text"]]})
 
-    texts = documents.select(F.col("doc_id").alias("id"), "text")
-    near = stored(texts.join(families, "id").dropDuplicates(["id"])
-                  .select("id", "family", "text").mapInPandas(list_shingles, "id long, family long, shingles array<long>"))
-    labels = smallest_reachable(_links(near, how))
+    def linked() -> DataFrame:
+        near = stored(texts.join(families, "id").select("id", "family", "text")
+                      .mapInPandas(list_shingles, "id long, family long, shingles array<long>"))
+        return smallest_reachable(_links(near, how))
+
+    labels = settled(spark, linked)
     named = whole.join(labels.withColumnRenamed("id", "first"), "first", "left").select(
         *sets, F.coalesce("component", "first").alias("component_id"))
     return (summaries.select("doc_id", *sets).distinct().join(named, sets, "left")

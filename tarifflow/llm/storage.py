@@ -5,10 +5,11 @@ The files live as long as that folder does, or to the end of a ``scratch_tables`
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarifflow.session import checkpoint_dir
 
@@ -46,3 +47,21 @@ def stored(df: DataFrame) -> DataFrame:
         _open_blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``build`` stored, without the tables that it stored on its way."""
+    path = new_path(spark)
+    with scratch_tables(spark):
+        df = build()
+        df.write.parquet(path)
+    if _open_blocks:
+        _open_blocks[-1].append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row for each doc_id; only rows that repeat an id are moved."""
+    repeated = stored(documents.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1").select("doc_id"))
+    return documents.join(repeated, "doc_id", "left_anti").unionByName(
+        documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
