@@ -37,6 +37,15 @@ def test_quantiles_of_several_columns_in_one_search(spark):
     assert found["none"] == [None] * 4
 
 
+def test_quantiles_far_apart_do_not_bring_back_the_values_between_them(spark):
+    df = spark.range(20000).select(F.pow("id", F.lit(2)).alias("a"), (3.0 * F.col("id")).alias("b"))
+    found = exact_quantiles_of(df, ["a", "b"], [0.25, 0.75, 0.99], max_collect=400)
+    at = [q * 19999 for q in (0.25, 0.75, 0.99)]
+    assert found["b"] == pytest.approx([3 * x for x in at])
+    lower = [math.floor(x) for x in at]
+    assert found["a"] == pytest.approx([k * k + (x - k) * (2 * k + 1) for x, k in zip(at, lower)])
+
+
 def test_pairs_are_evaluated_by_hand_worked_values(spark):
     found = {r["combination"]: r for r in premium.evaluate_combinations(spark.createDataFrame(ROWS, SCORED)).collect()}
     errors = [0 - 100, 400 - 600, 90 - 100]     # the row without a prediction is left out
