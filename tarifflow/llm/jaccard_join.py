@@ -194,7 +194,9 @@ def similarity_components(documents: DataFrame, how: Similarity = Similarity())
                    .agg(F.min("doc_id").alias("first")))
     texts = one_row_per_id(documents.select("doc_id", "text")).withColumnRenamed("doc_id", "id")
     # Signatures are made from the texts again: storing and moving them would take more room than the texts.
-    apart = text_signatures(texts.join(whole.select(F.col("first").alias("id")), "id", "left_semi"), how)
+    # Copies are far fewer than texts, so that leaving them out by their ids seldom moves the texts.
+    copies = stored(summaries.join(whole, sets).filter("doc_id <> first").select(F.col("doc_id").alias("id")).distinct())
+    apart = text_signatures(texts.join(copies, "id", "left_anti"), how)
     bucket = Window.partitionBy("signature").orderBy("id")
     met = apart.select("id", F.first("id").over(bucket).alias("leader")).filter("id <> leader")
     families = settled(spark, lambda: smallest_reachable(met.toDF("a", "b")).toDF("id", "family"))

@@ -55,3 +55,23 @@ def test_odd_texts(spark):
     how = join.Similarity(3, 90)
     assert components(spark, rows, how) == all_pairs(rows, how)
     assert components(spark, [], how) == {}
+
+
+def test_signatures_are_made_where_the_texts_lie(spark, monkeypatch):
+    plans = []
+    made = join.text_signatures
+
+    def noted(texts, how):
+        plans.append(texts._jdf.queryExecution().executedPlan().toString())
+        return made(texts, how)
+
+    monkeypatch.setattr(join, "text_signatures", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12k")
+    try:
+        rows = [(i, f"text number {i} of many") for i in range(8000)] + [(8000, "text number 5 of many")]
+        found = components(spark, rows, join.Similarity(3, 90))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found[8000] == (3, 5) and found[6] == (3, 6)
+    assert "SortMergeJoin" not in plans[0]
