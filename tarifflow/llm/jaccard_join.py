@@ -5,14 +5,14 @@ Two texts link when the Jaccard similarity of their shingle sets is at least
 lie in neighbouring ones, and there their symmetric difference has a known
 bound k.  The shingle domain is dealt to more than k partitions, so linked sets
 have equal contents in some of them, and a set's signatures are its contents
-partition by partition.  Empty contents would bring unrelated texts together:
-a set gives signatures for them only where so many of its partitions are empty
-that they may be all it has in common with a linked set.  Any linked pair
-therefore shares a signature, which makes the join exact; every candidate is
-verified on the whole texts.
-
-Texts with equal sets are joined first and go on as one.  Shared signatures
-make families, and members are compared by how they differ from what most of
+partition by partition.  Empty or nearly empty ones would bring unrelated texts
+together: a set gives signatures for its k + 1 fullest partitions only, and of
+those two linked sets always have one in common.  That makes the join exact;
+every candidate is verified on the whole texts.
+
+Texts with equal sets are joined first and go on as one.  Where few texts share
+a signature, small bit sketches of their sets rule out most pairs that can't be
+similar.  What is left makes families, and members are compared by how they differ from what most of
 their family holds, so a large group of near copies costs a few comparisons a
 member and not one for each pair.
 
@@ -30,7 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarifflow.llm.components import smallest_reachable
@@ -40,6 +40,10 @@ from tarifflow.llm.text_hashes import SpanHasher, mix
 # Partitions for each shingle in which linked sets can differ.
 PARTITIONS = 1.3
 BAND_RATIO = 1.4
+# Texts with one signature that are compared pair by pair; more of them are one family.
+PAIRED_TEXTS = 32
+# Bits in the sketch of a set; sets of up to about twice as many shingles can be told apart.
+SKETCH_BITS = 1024
 
 
 @dataclass(frozen=True)
@@ -87,17 +91,23 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
         place = (spread % np.uint64(partitions)).astype(np.int64)
         sums = np.zeros(partitions, dtype=np.uint64)
         np.add.at(sums, place, spread)
-        filled = np.bincount(place, minlength=partitions) > 0
-        # Linked sets agree in this many partitions at least; with fewer empty ones, in one that isn't.
-        if partitions - filled.sum() >= partitions - differing:
-            filled[:] = True
-        tag = np.arange(partitions, dtype=np.uint64) + np.uint64(band << 40)
-        out.append(mix(mix(sums) + tag)[filled])
+        held = np.bincount(place, minlength=partitions)
+        made = mix(mix(sums) + np.arange(partitions, dtype=np.uint64) + np.uint64(band << 40))
+        # Linked sets agree in all but ``differing`` partitions.  In an order that both follow,
+        # the first of those is therefore among the first differing + 1 of each.
+        out.append(made[np.lexsort([made, -held])[:differing + 1]])
     return np.concatenate(out).view(np.int64)
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """A bit for each remainder that some shingle of the set leaves, 64 of them a number."""
+    bits = np.zeros(SKETCH_BITS, dtype=bool)
+    bits[(found % np.uint64(SKETCH_BITS)).astype(np.int64)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def shingle_summaries(documents: DataFrame, how: Similarity) -> DataFrame:
-    """doc_id, n_shingles and two hashes of the shingle set of every text."""
+    """doc_id, n_shingles, two hashes and the sketch of the shingle set of every text."""
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -105,11 +115,11 @@ def shingle_summaries(documents: DataFrame, how: Similarity) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = shingles(text, how.words)
                 one, two = (int(x.view(np.int64)) for x in (found.sum(dtype=np.uint64), mix(found).sum(dtype=np.uint64)))
-                rows.append((doc_id, len(found), one, two))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b"])
+                rows.append((doc_id, len(found), one, two, sketch(found)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
 
     return documents.select("doc_id", "text").mapInPandas(
-        summarise, "doc_id long, n_shingles long, set_a long, set_b long")
+        summarise, "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>")
 
 
 def text_signatures(texts: DataFrame, how: Similarity) -> DataFrame:
@@ -125,6 +135,35 @@ def text_signatures(texts: DataFrame, how: Similarity) -> DataFrame:
     return texts.select("id", "text").mapInPandas(list_signatures, "id long, signature long")
 
 
+def _possible_pairs(pairs: DataFrame, summaries: DataFrame, how: Similarity) -> DataFrame:
+    """The pairs (a, b) of ids whose sketches don't rule out that they are similar."""
+
+    def lacking(x: str, y: str) -> Column:
+        """Bits of x that y hasn't; each stands for a shingle at least that y hasn't."""
+        bits = F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q))))
+        return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+
+    for i in ("a", "b"):
+        pairs = pairs.join(summaries.select(F.col("doc_id").alias(i), F.col("n_shingles").alias(f"n_{i}"),
+                                            F.col("sketch").alias(f"sketch_{i}")), i)
+    common = F.least(F.col("n_a") - lacking("sketch_a", "sketch_b"), F.col("n_b") - lacking("sketch_b", "sketch_a"))
+    return pairs.filter(100 * common >= how.percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
+
+
+def _meetings(signed: DataFrame, summaries: DataFrame, how: Similarity) -> DataFrame:
+    """Links (a, b) that connect all similar texts, and some others, by their common signatures."""
+    bucket = Window.partitionBy("signature")
+    shared = stored(signed.select("id", "signature", F.min("id").over(bucket).alias("leader"), F.count("*").over(bucket).alias("texts"))
+                    .filter("texts > 1"))
+    many = shared.filter(F.col("texts") > PAIRED_TEXTS).select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    # Similar texts have many signatures in common, so the same few ids meet again and again.
+    few = (shared.filter(F.col("texts") <= PAIRED_TEXTS).groupBy("signature")
+           .agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids").distinct())
+    pairs = stored(few.select("ids", F.explode("ids").alias("a"))
+                   .select("a", F.explode(F.filter("ids", lambda i: i > F.col("a"))).alias("b")).distinct())
+    return many.unionByName(_possible_pairs(pairs, summaries, how))
+
+
 def _centred(near: DataFrame, how: Similarity) -> DataFrame:
     """The sets of each family as differences from the shingles that most of its members hold.
 
@@ -197,9 +236,7 @@ def similarity_components(documents: DataFrame, how: Similarity = Similarity())
     # Copies are far fewer than texts, so that leaving them out by their ids seldom moves the texts.
     copies = stored(summaries.join(whole, sets).filter("doc_id <> first").select(F.col("doc_id").alias("id")).distinct())
     apart = text_signatures(texts.join(copies, "id", "left_anti"), how)
-    bucket = Window.partitionBy("signature").orderBy("id")
-    met = apart.select("id", F.first("id").over(bucket).alias("leader")).filter("id <> leader")
-    families = settled(spark, lambda: smallest_reachable(met.toDF("a", "b")).toDF("id", "family"))
+    families = settled(spark, lambda: smallest_reachable(_meetings(apart, summaries, how)).toDF("id", "family"))
 
     def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -75,3 +75,21 @@ def test_signatures_are_made_where_the_texts_lie(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert found[8000] == (3, 5) and found[6] == (3, 6)
     assert "SortMergeJoin" not in plans[0]
+
+
+def test_a_common_passage_makes_no_family(spark, monkeypatch):
+    compared = []
+    links = join._links
+
+    def noted(near, how):
+        compared.extend(r["id"] for r in near.select("id").collect())
+        return links(near, how)
+
+    monkeypatch.setattr(join, "_links", noted)
+    rng = random.Random(9)
+    passage = [f"shared{i}" for i in range(40)]
+    rows = [(i, " ".join(passage + [f"w{rng.randrange(10**6)}" for _ in range(200)])) for i in range(30)]
+    rows.append((30, rows[7][1] + " more"))
+    found = components(spark, rows, join.Similarity())
+    assert sorted(compared) == [7, 30]
+    assert found[30][1] == 7 and found[8][1] == 8
