@@ -1,6 +1,7 @@
 """Small hand-built inputs with known answers (all rows are made up for the tests)."""
 
 import math
+from collections import Counter
 
 import pytest
 
@@ -111,3 +112,14 @@ def test_exact_quantiles_bracket_path(spark):
 def test_empty_quantiles(spark):
     df = spark.createDataFrame([], "v double")
     assert exact_quantiles(df, "v", [0.5]) == [None]
+
+
+def test_policies_without_claims_stay_where_they_are(spark):
+    ids = [None, *range(3000), 7, 100]
+    policies = spark.createDataFrame([(i,) for i in ids], "policy_id bigint")
+    totals = spark.createDataFrame([(i,) for i in range(0, 4000, 100)], "policy_id bigint")
+    marked = claim_ops.mark_claimants(policies, totals).collect()
+    assert Counter(r["policy_id"] for r in marked) == Counter(ids)
+    moved = [r["policy_id"] for r in marked if r["may_have_claims"]]
+    assert set(range(0, 3000, 100)) <= set(moved) and moved.count(100) == 2
+    assert len(moved) <= 33
